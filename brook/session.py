@@ -7,6 +7,7 @@ intermediate results that must survive the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,17 +37,21 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
-    Raises when it is unset: state written to a machine-local folder would be lost
-    with the executor that wrote it.
+    On a cluster the setting is required: state written to a machine-local folder
+    would be lost with the executor that wrote it. Only a local-mode session (tests,
+    a laptop) without the setting gets a fresh temporary folder, recorded back into
+    the session so that every job of the session shares it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor shares"
         )
-    return root.rstrip("/")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.conf.set("spark.checkpoint.dir", root)
+    return root
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
