@@ -548,9 +548,9 @@ def satellite_catalog_query(spark, root):
 
 # Reference SQL (DuckDB) over views named after the tables.
 
-def _float(field: str) -> str:
+def _number(field: str, sql_type: str) -> str:
     return (f"CASE WHEN json_type(j, '$.{field}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
-            f"THEN (j->>'$.{field}')::FLOAT END AS {field}")
+            f"THEN (j->>'$.{field}')::{sql_type} END AS {field}")
 
 
 def _text(field: str) -> str:
@@ -561,24 +561,51 @@ _INT_TS = ("CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT') "
            "AND (j->>'$.timestamp')::HUGEINT BETWEEN -2147483648 AND 2147483647 "
            "THEN (j->>'$.timestamp')::INTEGER END AS \"timestamp\"")
 
-_PARSED_SQL = """
+
+def _parsed_sql(sql_type: str) -> str:
+    fields = []
+    for name, kind in TELEMETRY_FIELDS:
+        if name == "timestamp":
+            fields.append(_INT_TS)
+        elif isinstance(kind, T.StringType):
+            fields.append(_text(name))
+        else:
+            fields.append(_number(name, sql_type))
+    return f"""
 WITH raw AS (
   SELECT *, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)::JSON) = 'OBJECT'
                  THEN decode(value)::JSON END AS j
   FROM telemetry_records
 ), parsed AS (
-  SELECT "partition", "offset", "timestamp" AS record_ts, key, value,
-         {name}, {id}, {latitude}, {longitude}, {altitude}, {velocity}, {visibility},
-         {footprint}, {ts}, {daynum}, {solar_lat}, {solar_lon}, {units}
+  SELECT "partition", "offset", "timestamp" AS record_ts, key, value, {", ".join(fields)}
   FROM raw
 )
-""".format(
-    name=_text("name"), id=_text("id"), latitude=_float("latitude"),
-    longitude=_float("longitude"), altitude=_float("altitude"), velocity=_float("velocity"),
-    visibility=_text("visibility"), footprint=_float("footprint"), ts=_INT_TS,
-    daynum=_float("daynum"), solar_lat=_float("solar_lat"), solar_lon=_float("solar_lon"),
-    units=_text("units"),
+"""
+
+
+_PARSED_SQL = _parsed_sql("FLOAT")
+
+SILVER_TELEMETRY_SQL = _parsed_sql("DOUBLE") + """
+, c AS (
+  SELECT TRY_CAST(id AS INTEGER) AS id, make_timestamp("timestamp"::BIGINT * 1000000) AS event_time,
+         (name IS NULL)::INT + (id IS NULL)::INT + (latitude IS NULL)::INT + (longitude IS NULL)::INT
+         + (altitude IS NULL)::INT + (velocity IS NULL)::INT + (visibility IS NULL)::INT
+         + (footprint IS NULL)::INT + ("timestamp" IS NULL)::INT + (daynum IS NULL)::INT
+         + (solar_lat IS NULL)::INT + (solar_lon IS NULL)::INT + (units IS NULL)::INT AS nulls,
+         record_ts, "partition", "offset", name, latitude, longitude,
+         CASE WHEN units = 'miles' THEN 1.609344 ELSE 1.0 END AS f,
+         altitude, velocity, visibility, footprint, daynum, solar_lat, solar_lon
+  FROM parsed
+  WHERE TRY_CAST(id AS INTEGER) IS NOT NULL AND "timestamp" IS NOT NULL
+    AND units IN ('kilometers', 'miles')
 )
+SELECT id, event_time, name, latitude, longitude, altitude * f AS altitude_km,
+       velocity * f AS velocity_kmh, visibility, footprint * f AS footprint_km, daynum,
+       solar_lat, solar_lon
+FROM c
+QUALIFY row_number() OVER (PARTITION BY id, event_time
+                           ORDER BY nulls, record_ts, "partition", "offset") = 1
+"""
 
 BRONZE_INGEST_SQL = _PARSED_SQL + """
 SELECT name, latitude, longitude, altitude, velocity, visibility, footprint, "timestamp",
