@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from brook.functions.text import normalize_word, whitespace_tokens
 from brook.operators.counting import count_by_key, top_k_per_group
 from brook.plans.words import corpus_tokens, word_counts
+from brook.session import stage
 from brook.sources.tables import read_table
 
 
@@ -46,10 +47,9 @@ def tfidf_top_terms(books: DataFrame, k: int = 10) -> DataFrame:
     non-empty Word. Ranking is exact per book through a salted two-stage top-k, so a
     book with a huge vocabulary is ranked by many tasks.
     """
-    tf = term_frequencies(books).persist()
+    tf = stage(term_frequencies(books), "term_frequencies")
     n_books = tf.select("book_id").distinct().count()
     if n_books == 0:
-        tf.unpersist()
         return tf.select(
             "book_id", F.lit(0).cast("int").alias("rank"), "Word",
             F.lit(0.0).alias("tfidf"),

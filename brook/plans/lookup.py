@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brook.plans.messages import message_words
 from brook.plans.words import word_count, word_counts
-from brook.session import run_folder
+from brook.session import run_folder, stage
 from brook.sources.files import scan_csv, write_csv
 from brook.sources.tables import read_table, stream_table
 from brook.streaming.run import append_files, await_all, print_batches
@@ -118,21 +118,19 @@ def live_count_lookup(
     over earlier buckets, and only rows inside one bucket are ordered together.
     Occurrences count when their time is at or before the request's time.
     """
-    asked = requests.select(F.col("value").alias("word"), "timestamp").withColumn(
-        "_req", F.monotonically_increasing_id()
-    )
+    asked = requests.select(F.col("value").alias("word"), "timestamp")
     wanted = asked.select("word").distinct()
-    occurrences = (
+    occurrences = stage(
         message_words(records, ["timestamp"])
         .join(wanted, "word", "left_semi")
-        .groupBy("word", "timestamp").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("word", "timestamp").agg(F.count(F.lit(1)).alias("n")),
+        "word_occurrences",
     )
     bucket = F.floor(F.unix_micros("timestamp") / (bucket_seconds * 1_000_000))
     events = (
-        occurrences.select("word", "timestamp", "n", F.lit(0).alias("kind"),
-                           F.lit(None).cast("long").alias("_req"))
+        occurrences.select("word", "timestamp", "n", F.lit(0).alias("kind"))
         .unionByName(asked.select("word", "timestamp", F.lit(0).cast("long").alias("n"),
-                                  F.lit(1).alias("kind"), "_req"))
+                                  F.lit(1).alias("kind")))
         .withColumn("bucket", bucket)
     )
     per_bucket = events.groupBy("word", "bucket").agg(F.sum("n").alias("bucket_n"))

@@ -22,7 +22,7 @@ from brook.functions.schemas import (
     TELEMETRY_SCHEMA_DOUBLE,
 )
 from brook.functions.text import decode_utf8
-from brook.session import run_folder
+from brook.session import run_folder, stage
 from brook.sources.tables import read_table, stream_path, table_path
 from brook.sources.topics import publish, stream_topic
 from brook.streaming.merge import keep_first, merge_into_partitions, staging_folder
@@ -409,8 +409,8 @@ def late_rows(records: DataFrame, width_seconds: int = 5, delay_seconds: int = 1
     base = records.select("partition", "offset", F.col("timestamp").alias("arrival"), "value")
     parsed = parse_readings(base, keep=["partition", "offset", "arrival"]).filter(
         F.col("timestamp").isNotNull())
-    per_record = parsed.groupBy("partition", "offset", "arrival").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("timestamp").alias("ts"))
+    per_record = stage(parsed.groupBy("partition", "offset", "arrival").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("timestamp").alias("ts")), "arrivals")
     bucket = F.floor(F.unix_micros("arrival") / (bucket_seconds * 1_000_000))
     rows = per_record.withColumn("bucket", bucket)
     bucket_max = rows.groupBy("bucket").agg(F.max("ts").alias("bmax"))
@@ -461,7 +461,7 @@ def delivery_delay_stats(records: DataFrame) -> DataFrame:
     """Delivery delay percentiles (nearest rank) and maximum per hour of event time."""
     from brook.operators.quantiles import nearest_rank_quantiles
 
-    delays = delivery_delays(records)
+    delays = stage(delivery_delays(records), "delivery_delays")
     q = nearest_rank_quantiles(delays, ["hour"], "delay_s", {"p50_delay_s": 0.5, "p99_delay_s": 0.99},
                                bin_width=0.001)
     stats = delays.groupBy("hour").agg(F.count(F.lit(1)).alias("records"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
@@ -57,3 +57,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/brook/{name}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh run folder and read it back.
+
+    Used where a plan would otherwise recompute an expensive input (JSON parsing,
+    tokenization) in several branches: later stages read the columnar copy, and the
+    lineage is cut, so a lost executor costs a re-read rather than a recomputation.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
