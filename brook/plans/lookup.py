@@ -202,6 +202,44 @@ def word_table_refresh(table: DataFrame, books: DataFrame) -> DataFrame:
     return fresh.unionByName(kept)
 
 
+def _word_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("Word"), F.lit(buckets)).cast("int")
+
+
+def bucket_word_table(table: DataFrame, path: str, buckets: int = 64) -> None:
+    """Write a stored frequency table to a new folder as bucketed CSV with a header.
+
+    Rows with a NULL Word are left out; ``bucket=<n>`` folders split the Words by hash.
+    This is the layout :func:`refresh_word_table` merges into.
+    """
+    (
+        table.select("Word", "Count").filter(F.col("Word").isNotNull())
+        .withColumn("bucket", _word_bucket(buckets))
+        .write.partitionBy("bucket").option("header", True).csv(path)
+    )
+
+
+def refresh_word_table(books: DataFrame, table: str, staging: str, buckets: int = 64) -> None:
+    """Upsert fresh book counts into the bucketed CSV table at ``table``, in place.
+
+    A refresh rewrites only the buckets holding recounted or new Words; the other
+    buckets' files stay untouched. ``buckets`` must match the table's layout and
+    ``staging`` must be a fresh folder per refresh.
+    """
+    from brook.streaming.merge import merge_into_partitions
+
+    fresh = word_counts(books).filter(F.col("Word") != "").select(
+        "Word", F.col("Count").cast("string").alias("Count"), _word_bucket(buckets).alias("bucket"))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        incoming = rows.filter(F.col("_incoming") == 1).select("Word", "Count", "bucket")
+        kept = rows.filter((F.col("_incoming") == 0) & F.col("Word").isNotNull()).select(
+            "Word", "Count", "bucket").join(incoming.select("Word"), "Word", "left_anti")
+        return incoming.unionByName(kept)
+
+    merge_into_partitions(fresh, table, "bucket", combine, staging, fmt="csv")
+
+
 def lexicon_coverage(books: DataFrame, table: DataFrame) -> DataFrame:
     """Per language folder: tokens, tokens whose Word the stored table holds, and share."""
     from brook.plans.words import corpus_tokens

@@ -703,3 +703,43 @@ SELECT p.id, any_value(n.name) AS name,
        count(*)::BIGINT AS records
 FROM p LEFT JOIN n USING (id) GROUP BY p.id
 """
+
+_REASON_SQL = """
+  CASE WHEN coalesce(name, id, latitude::VARCHAR, longitude::VARCHAR, altitude::VARCHAR,
+                     velocity::VARCHAR, visibility, footprint::VARCHAR, "timestamp"::VARCHAR,
+                     daynum::VARCHAR, solar_lat::VARCHAR, solar_lon::VARCHAR, units) IS NULL
+       THEN 'unparsable'
+       WHEN "timestamp" IS NULL THEN 'missing_timestamp'
+       WHEN altitude IS NULL THEN 'missing_altitude' END
+"""
+
+TELEMETRY_QUALITY_REPORT_SQL = _PARSED_SQL + f"""
+, base AS (
+  SELECT "partition", "offset", key,
+         DATE '1970-01-01' + (epoch_us(record_ts) // 86400000000)::INTEGER AS day,
+         {_REASON_SQL} AS reason,
+         ("timestamp" IS NOT NULL
+          AND epoch_us(record_ts) > "timestamp"::BIGINT * 1000000 + 10000000) AS late
+  FROM parsed
+), daily AS (
+  SELECT day, count(*) AS records,
+         count(*) FILTER (WHERE reason = 'unparsable') AS unparsable,
+         count(*) FILTER (WHERE reason = 'missing_timestamp') AS missing_timestamp,
+         count(*) FILTER (WHERE reason = 'missing_altitude') AS missing_altitude,
+         count(*) FILTER (WHERE late) AS late
+  FROM base GROUP BY day
+), recs AS (SELECT DISTINCT "partition", "offset", key, day FROM base),
+rep AS (SELECT day, count(*) AS n FROM recs GROUP BY day),
+firsts AS (
+  SELECT "partition", key, min("offset") AS f FROM recs WHERE key IS NOT NULL GROUP BY 1, 2
+), res AS (
+  SELECT r.day, count(*) AS resent FROM recs r
+  JOIN firsts f ON r."partition" = f."partition" AND r.key = f.key
+  WHERE r."offset" > f.f GROUP BY 1
+)
+SELECT d.day, records::BIGINT AS records, unparsable::BIGINT AS unparsable,
+       missing_timestamp::BIGINT AS missing_timestamp, missing_altitude::BIGINT AS missing_altitude,
+       late::BIGINT AS late, (records - rep.n)::BIGINT AS repeated,
+       coalesce(res.resent, 0)::BIGINT AS resent
+FROM daily d JOIN rep USING (day) LEFT JOIN res USING (day)
+"""

@@ -31,33 +31,41 @@ def merge_into_partitions(
     partition_col: str,
     combine: Callable[[DataFrame], DataFrame],
     staging: str,
+    fmt: str = "parquet",
 ) -> None:
     """Merge ``updates`` into the Parquet table at ``table``, partitioned by ``partition_col``.
 
     ``combine`` receives the union of stored and updated rows of the touched partitions
     (with a ``_incoming`` flag, 0 for stored rows and 1 for updates) and returns the
     rows to keep, without the flag. ``staging`` must be a fresh folder per batch id.
+    ``fmt`` is ``parquet`` or ``csv`` (written with a header).
     """
     spark = updates.sparkSession
     updates = updates.withColumn("_incoming", F.lit(1))
     if _exists(spark, table):
         touched = updates.select(partition_col).distinct()
         stored = (
-            spark.read.parquet(table)
+            _reader(spark, fmt).load(table)
             .join(touched, partition_col, "left_semi")
             .withColumn("_incoming", F.lit(0))
         )
         merged = combine(stored.unionByName(updates))
     else:
         merged = combine(updates)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    merged.write.mode("overwrite").partitionBy(partition_col).format(fmt) \
+        .option("header", True).save(staging)
     (
-        spark.read.parquet(staging).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col).parquet(table)
+        _reader(spark, fmt).load(staging).write.mode("overwrite").format(fmt)
+        .option("header", True).option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col).save(table)
     )
 
 
+def _reader(spark: SparkSession, fmt: str):
+    reader = spark.read.format(fmt)
+    return reader.option("header", True) if fmt == "csv" else reader
+
+
 def keep_first(keys: Sequence[str], order: Sequence[F.Column]) -> Callable[[DataFrame], DataFrame]:
     """A combine step keeping, per key, the row that sorts first under ``order``.
 

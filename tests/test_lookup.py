@@ -96,3 +96,28 @@ def test_socket_job_options_build(spark, scratch):
     got = [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "out")).collect()]
     assert got == [("quijote", "7")]
     assert spark.read.parquet(os.path.join(scratch, "out")).schema["Count"].dataType.simpleString() == "string"
+
+
+def test_refresh_rewrites_only_touched_buckets(spark, scratch):
+    table = os.path.join(scratch, "table")
+    stored = spark.createDataFrame(
+        [("a", "5"), ("b", "1"), ("b", "2"), ("zz", "9"), (None, "3")] +
+        [(f"w{i}", str(i)) for i in range(200)], "Word string, Count string")
+    lookup.bucket_word_table(stored, table, buckets=16)
+    books = spark.createDataFrame([(1, "p", None, "a a b new")],
+                                  "book_id long, path string, lang string, text string")
+    lookup.refresh_word_table(books, table, os.path.join(scratch, "stage1"), buckets=16)
+    after = spark.read.option("header", True).csv(table)
+    want = lookup.word_table_refresh(stored, books)
+    assert Counter(tuple(r) for r in after.select("Word", "Count").collect()) == \
+        Counter(tuple(r) for r in want.collect())
+    stamps = {}
+    for d in sorted(os.listdir(table)):
+        if d.startswith("bucket="):
+            stamps[d] = sorted(os.listdir(os.path.join(table, d)))
+    more = spark.createDataFrame([(2, "q", None, "new")], "book_id long, path string, lang string, text string")
+    lookup.refresh_word_table(more, table, os.path.join(scratch, "stage2"), buckets=16)
+    changed = [d for d in stamps if sorted(os.listdir(os.path.join(table, d))) != stamps[d]]
+    assert len(changed) == 1
+    got = {r["Word"]: r["Count"] for r in spark.read.option("header", True).csv(table).collect()}
+    assert got["new"] == "1" and got["a"] == "2" and got["zz"] == "9"

@@ -28,6 +28,7 @@ def root_of(scale):
     (telemetry.late_telemetry_query, telemetry.LATE_TELEMETRY_SQL),
     (telemetry.delivery_delay_stats_query, telemetry.DELIVERY_DELAY_STATS_SQL),
     (telemetry.satellite_catalog_query, telemetry.SATELLITE_CATALOG_SQL),
+    (telemetry.telemetry_quality_report_query, telemetry.TELEMETRY_QUALITY_REPORT_SQL),
 ])
 @pytest.mark.parametrize("scale", ["0.01", ODD])
 def test_matches_reference_sql(spark, query, sql, scale):
