@@ -37,3 +37,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .csv(path)
     )
+
+
+def stream_lines(spark: SparkSession, source: str, kind: str = "text",
+                 host: str = "localhost", port: int = 9090) -> DataFrame:
+    """A stream of text lines with one ``value`` column.
+
+    ``kind="text"`` replays a folder of text files (parallel and replayable, so it
+    survives restarts); ``kind="socket"`` reads lines from a TCP server, as the
+    original lookup service does, but a socket source cannot replay after a failure.
+    """
+    if kind == "socket":
+        return (spark.readStream.format("socket").option("host", host)
+                .option("port", port).load())
+    return spark.readStream.text(source)

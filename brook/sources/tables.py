@@ -40,3 +40,8 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(path))
+
+
+def stream_lake_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read the rows appended to a catalog table ``zone.table`` incrementally."""
+    return spark.readStream.table(name)
