@@ -282,19 +282,24 @@ def telemetry_quality_report(records: DataFrame) -> DataFrame:
         "repeated", "resent")
 
 
-def silver_readings(records: DataFrame) -> DataFrame:
-    """Silver: one clean reading per satellite and second, measures in km and km/h.
+_SILVER_PAYLOAD = ["name", "latitude", "longitude", "altitude_km", "velocity_kmh", "visibility",
+                   "footprint_km", "daynum", "solar_lat", "solar_lon"]
+_SILVER_ORDER = ["_nulls", "record_ts", "partition", "offset"]
+SILVER_COLUMNS = ["id", "event_time", *_SILVER_PAYLOAD]
+
+
+def silver_candidates(records: DataFrame) -> DataFrame:
+    """Every usable reading in kilometres, with the fields that rank duplicates.
 
-    Rows need an id, a timestamp and known units; miles are converted. Of several
-    readings of one (id, second) the one with the fewest NULL fields wins, then the
-    earliest record timestamp, partition and offset - chosen with a ``min`` over a
-    struct, which aggregates partially instead of ranking groups.
+    Rows need an id, a timestamp and known units; miles and mph are converted.
+    ``_nulls`` counts the NULL parsed fields; ``record_ts``, ``partition`` and
+    ``offset`` break ties.
     """
     base = records.select("partition", "offset", F.col("timestamp").alias("record_ts"), "value")
     parsed = parse_readings(base, TELEMETRY_SCHEMA_DOUBLE, keep=["partition", "offset", "record_ts"])
     nulls = sum(F.col(n).isNull().cast("int") for n in FIELD_NAMES)
     factor = F.when(F.col("units") == "miles", F.lit(MILES_TO_KM)).otherwise(F.lit(1.0))
-    clean = (
+    return (
         parsed.withColumn("id", F.col("id").try_cast("int"))
         .filter(F.col("id").isNotNull() & F.col("timestamp").isNotNull()
                 & F.col("units").isin("kilometers", "miles"))
@@ -309,16 +314,18 @@ def silver_readings(records: DataFrame) -> DataFrame:
             "daynum", "solar_lat", "solar_lon",
         )
     )
-    payload = ["name", "latitude", "longitude", "altitude_km", "velocity_kmh", "visibility",
-               "footprint_km", "daynum", "solar_lat", "solar_lon"]
-    best = clean.groupBy("id", "event_time").agg(
-        F.min(F.struct("_nulls", "record_ts", "partition", "offset", *payload)).alias("b"))
-    return best.select("id", "event_time", *[F.col(f"b.{c}").alias(c) for c in payload])
 
 
-SILVER_COLUMNS = ["id", "event_time", "name", "latitude", "longitude", "altitude_km",
-                  "velocity_kmh", "visibility", "footprint_km", "daynum", "solar_lat",
-                  "solar_lon"]
+def silver_readings(records: DataFrame) -> DataFrame:
+    """Silver: one clean reading per satellite and second, measures in km and km/h.
+
+    Of several readings of one (id, second) the one with the fewest NULL fields wins,
+    then the earliest record timestamp, partition and offset - chosen with a ``min``
+    over a struct, which aggregates partially instead of ranking groups.
+    """
+    best = silver_candidates(records).groupBy("id", "event_time").agg(
+        F.min(F.struct(*_SILVER_ORDER, *_SILVER_PAYLOAD)).alias("b"))
+    return best.select("id", "event_time", *[F.col(f"b.{c}").alias(c) for c in _SILVER_PAYLOAD])
 
 
 def run_silver(spark: SparkSession, source: str, table: str, folder: str,
@@ -328,38 +335,21 @@ def run_silver(spark: SparkSession, source: str, table: str, folder: str,
     The table is partitioned by UTC day; per (id, event_time) the stored and incoming
     candidates compete under the silver rule, so reruns and late rows update in place.
     """
-    def candidates(batch: DataFrame) -> DataFrame:
-        base = batch.select("partition", "offset", F.col("timestamp").alias("record_ts"), "value")
-        parsed = parse_readings(base, TELEMETRY_SCHEMA_DOUBLE,
-                                keep=["partition", "offset", "record_ts"])
-        nulls = sum(F.col(n).isNull().cast("int") for n in FIELD_NAMES)
-        factor = F.when(F.col("units") == "miles", F.lit(MILES_TO_KM)).otherwise(F.lit(1.0))
-        return (
-            parsed.withColumn("id", F.col("id").try_cast("int"))
-            .filter(F.col("id").isNotNull() & F.col("timestamp").isNotNull()
-                    & F.col("units").isin("kilometers", "miles"))
-            .select(
-                "id", F.timestamp_seconds(F.col("timestamp").cast("long")).alias("event_time"),
-                nulls.alias("_nulls"), "record_ts", "partition", "offset", "name", "latitude",
-                "longitude", (F.col("altitude") * factor).alias("altitude_km"),
-                (F.col("velocity") * factor).alias("velocity_kmh"), "visibility",
-                (F.col("footprint") * factor).alias("footprint_km"), "daynum", "solar_lat",
-                "solar_lon",
-            )
-            .withColumn("day", _utc_day(F.col("event_time")))
-        )
-
-    combine = keep_first(["day", "id", "event_time"],
-                         [F.col("_nulls"), F.col("record_ts"), F.col("partition"), F.col("offset")])
+    combine = keep_first(["day", "id", "event_time"], [F.col(c) for c in _SILVER_ORDER])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_partitions(candidates(batch), table, "day", combine,
-                              staging_folder(folder, batch_id))
+        candidates = silver_candidates(batch).withColumn("day", _utc_day(F.col("event_time")))
+        merge_into_partitions(candidates, table, "day", combine, staging_folder(folder, batch_id))
 
     return for_each_batch(stream_topic(spark, source), merge, f"{folder}/checkpoint", "append",
                           available_now)
 
 
+def read_silver(spark: SparkSession, table: str) -> DataFrame:
+    """The silver table written by :func:`run_silver`, in the silver columns."""
+    return spark.read.parquet(table).select(*SILVER_COLUMNS)
+
+
 def telemetry_dedup(records: DataFrame) -> DataFrame:
     """One bronze row per message key, parsed from the key's smallest (partition, offset)."""
     first = records.filter(F.col("key").isNotNull()).groupBy("key").agg(
