@@ -386,30 +386,35 @@ def telemetry_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
         decode_utf8(F.col("key")).alias("key"), *BRONZE_COLUMNS)
 
 
-def late_rows(records: DataFrame, width_seconds: int = 5, delay_seconds: int = 10,
-              bucket_seconds: int = 60) -> DataFrame:
-    """Rows whose window had closed under the watermark when they arrived.
-
-    Arrival order is record timestamp, then partition, then offset; copies of one
-    record arrive together. A row's watermark is the greatest event time among rows
-    arriving strictly before it, minus the delay. The running maximum is exact and
-    split in two levels: per-bucket maxima of arrival-time buckets are carried forward
-    over the (small) bucket table, and only rows inside one bucket are ordered together.
-    """
+def telemetry_arrivals(records: DataFrame) -> DataFrame:
+    """One row per record with a parsed timestamp: position, arrival time, event second
+    (``ts``) and how many copies of the record landed."""
     base = records.select("partition", "offset", F.col("timestamp").alias("arrival"), "value")
     parsed = parse_readings(base, keep=["partition", "offset", "arrival"]).filter(
         F.col("timestamp").isNotNull())
-    per_record = stage(parsed.groupBy("partition", "offset", "arrival").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("timestamp").alias("ts")), "arrivals")
+    return parsed.groupBy("partition", "offset", "arrival").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("timestamp").alias("ts"))
+
+
+def late_arrivals(arrivals: DataFrame, seen_before: int | None = None, width_seconds: int = 5,
+                  delay_seconds: int = 10, bucket_seconds: int = 60) -> DataFrame:
+    """Late rows among ``arrivals`` (see :func:`telemetry_arrivals`).
+
+    ``seen_before`` is the greatest event second of rows that arrived before all of
+    these (from earlier micro-batches), or None. The running maximum is exact and split
+    in two levels: per-bucket maxima of arrival-time buckets are carried forward over
+    the (small) bucket table, and only rows inside one bucket are ordered together.
+    """
     bucket = F.floor(F.unix_micros("arrival") / (bucket_seconds * 1_000_000))
-    rows = per_record.withColumn("bucket", bucket)
+    rows = arrivals.withColumn("bucket", bucket)
     bucket_max = rows.groupBy("bucket").agg(F.max("ts").alias("bmax"))
     earlier_buckets = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = bucket_max.select("bucket", F.max("bmax").over(earlier_buckets).alias("carry"))
     earlier_rows = Window.partitionBy("bucket").orderBy("arrival", "partition", "offset") \
         .rowsBetween(Window.unboundedPreceding, -1)
     seen = rows.withColumn("inside", F.max("ts").over(earlier_rows)).join(carry, "bucket")
-    top = F.greatest(F.col("inside"), F.col("carry"))
+    before = F.lit(seen_before).cast("int")
+    top = F.greatest(F.col("inside"), F.col("carry"), before)
     marked = seen.withColumn("wm", top - delay_seconds).filter(F.col("wm").isNotNull())
     window_start = F.col("ts") - F.pmod(F.col("ts"), F.lit(width_seconds))
     late = marked.filter(window_start + width_seconds <= F.col("wm"))
@@ -422,6 +427,50 @@ def late_rows(records: DataFrame, width_seconds: int = 5, delay_seconds: int = 1
     ).drop("_copy")
 
 
+def late_rows(records: DataFrame, width_seconds: int = 5, delay_seconds: int = 10) -> DataFrame:
+    """Rows whose window had closed under the watermark when they arrived.
+
+    Arrival order is record timestamp, then partition, then offset; copies of one
+    record arrive together. A row's watermark is the greatest event time among rows
+    arriving strictly before it, minus the delay.
+    """
+    arrivals = stage(telemetry_arrivals(records), "arrivals")
+    return late_arrivals(arrivals, None, width_seconds, delay_seconds)
+
+
+def run_late_side_output(spark: SparkSession, source: str, side: str, folder: str,
+                         available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Stream job: write each micro-batch's late rows to the side table ``side``.
+
+    The greatest event second seen so far is kept per batch id under ``folder``; a
+    batch reads the values of all earlier batches, so a replayed batch recomputes the
+    same late rows and overwrites its own output.
+    """
+    state = f"{folder}/seen"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrivals = telemetry_arrivals(batch).persist()
+        seen_before = None
+        if batch_id > 0 and _has_files(spark, state):
+            row = spark.read.parquet(state).filter(F.col("batch") < batch_id).agg(
+                F.max("max_ts")).first()
+            seen_before = row[0]
+        late_arrivals(arrivals, seen_before).write.mode("overwrite").parquet(
+            f"{side}/batch={batch_id}")
+        arrivals.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(
+            f"{state}/batch={batch_id}")
+        arrivals.unpersist()
+
+    stream = stream_topic(spark, source, max_files_per_trigger=max_files_per_trigger)
+    return for_each_batch(stream, handle, f"{folder}/checkpoint", "append", available_now)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def altitude_sliding_range(bronze: DataFrame, width: str = "60 seconds",
                            slide: str = "5 seconds") -> DataFrame:
     """Altitude range and row count over sliding windows of event time."""
