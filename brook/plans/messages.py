@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.functions.codec import decode_long, encode_long, encode_utf8
@@ -177,6 +177,20 @@ def new_words(records: DataFrame) -> DataFrame:
                         F.col("f.offset").alias("offset"))
 
 
+def vocabulary_growth(records: DataFrame) -> DataFrame:
+    """Vocabulary of the topic over time: per UTC hour of record time, the words first
+    seen in that hour and the distinct words seen up to its end.
+
+    First sightings follow :func:`new_words`. The running total runs over the hour
+    table, whose size is bounded by the time span, not by the data.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("first_seen") / 3600) * 3600)
+    per_hour = new_words(records).groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("new_words"))
+    so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return per_hour.withColumn("vocabulary", F.sum("new_words").over(so_far).cast("long"))
+
+
 def land_once(records: DataFrame) -> DataFrame:
     """Each record named by (topic, partition, offset) once, all columns unchanged."""
     return records.dropDuplicates(["topic", "partition", "offset"])
@@ -282,6 +296,10 @@ def new_words_stream_query(spark, root):
     return new_words(read_table(spark, root, "line_records"))
 
 
+def vocabulary_growth_query(spark, root):
+    return vocabulary_growth(read_table(spark, root, "line_records"))
+
+
 def record_dedup_query(spark, root):
     return record_dedup(spark, root)
 

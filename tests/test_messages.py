@@ -176,3 +176,20 @@ def test_topic_replay_each_subscriber_gets_everything(spark):
 
 def test_run_folders_live_under_shared_root(spark):
     assert session.run_folder(spark, "x").startswith(session.shared_root(spark))
+
+
+def test_vocabulary_growth_brute_force(spark):
+    root = root_of(ODD)
+    first = {}
+    for r in raw_records(spark, root):
+        for w in message_words(r["value"]):
+            key = (r["timestamp"], r["partition"], r["offset"])
+            if w not in first or key < first[w]:
+                first[w] = key
+    per_hour = Counter(t.replace(minute=0, second=0, microsecond=0) for t, _, _ in first.values())
+    running, want = 0, []
+    for hour in sorted(per_hour):
+        running += per_hour[hour]
+        want.append((hour, per_hour[hour], running))
+    got = sorted(tuple(r) for r in messages.vocabulary_growth_query(spark, root).collect())
+    assert got == want

@@ -166,3 +166,14 @@ def test_windows_per_satellite(spark, silver):
     got = {(r["id"], epoch(r["start"])): r["readings"]
            for r in satellites.gold_altitude_by_satellite_query(spark, root).collect()}
     assert got == dict(want)
+
+
+def test_pass_counts_follow_runs(spark, silver):
+    root, _ = silver
+    runs = satellites.visibility_intervals_query(spark, root).collect()
+    want = defaultdict(Counter)
+    for r in runs:
+        want[(r["id"], r["start"].date())][r["visibility"]] += 1
+    got = {(r["id"], r["day"]): (r["daylight_runs"], r["visible_runs"], r["eclipse_runs"])
+           for r in satellites.satellite_pass_counts_query(spark, root).collect()}
+    assert got == {k: (c["daylight"], c["visible"], c["eclipse"]) for k, c in want.items()}
