@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.plans.messages import message_words
-from brook.plans.words import word_count, word_counts
+from brook.plans.words import word_counts
 from brook.session import run_folder, stage
 from brook.sources.files import scan_csv, write_csv
 from brook.sources.tables import read_table, stream_table
@@ -74,7 +74,9 @@ def book_word_lookup(spark: SparkSession, root: str) -> DataFrame:
     text, so Count arrives as decimal digits and the empty Word as NULL.
     """
     folder = run_folder(spark, "book_word_lookup")
-    write_csv(word_count(read_table(spark, root, "books")), f"{folder}/counts")
+    # The lookup needs a CSV table, not one ordered file: write it in parallel parts.
+    write_csv(word_counts(read_table(spark, root, "books")), f"{folder}/counts",
+              single_file=False)
     table = scan_csv(spark, f"{folder}/counts")
     answers = answer_requests(stream_table(spark, root, "lookup_requests"), table)
     await_all([append_files(answers, f"{folder}/answers", f"{folder}/checkpoint")])
@@ -148,6 +150,19 @@ def live_count_lookup(
     )
 
 
+def lookup_latency(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Per distinct requested value: its first request, the first sighting of an equal
+    word on the text-lines topic (NULL if never seen) and the delay between them in
+    seconds (negative when a word was asked for before it first appeared)."""
+    from brook.plans.messages import new_words
+
+    asked = requests.groupBy("value").agg(F.min("timestamp").alias("first_requested"))
+    seen = new_words(records).select(F.col("word").alias("value"), "first_seen")
+    delay = (F.unix_micros("first_requested") - F.unix_micros("first_seen")) / 1e6
+    return asked.join(seen, "value", "left").select(
+        "value", "first_requested", "first_seen", delay.alias("latency_s"))
+
+
 def word_table_status(table: DataFrame) -> DataFrame:
     """Every stored row with its status: ok, null_word, bad_count or duplicate_word.
 
@@ -284,6 +299,11 @@ def live_count_lookup_query(spark, root):
                              read_table(spark, root, "line_records"))
 
 
+def lookup_latency_query(spark, root):
+    return lookup_latency(read_table(spark, root, "lookup_requests"),
+                          read_table(spark, root, "line_records"))
+
+
 def word_table_check_query(spark, root):
     return word_table_status(read_table(spark, root, "word_table"))
 

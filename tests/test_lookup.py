@@ -121,3 +121,26 @@ def test_refresh_rewrites_only_touched_buckets(spark, scratch):
     assert len(changed) == 1
     got = {r["Word"]: r["Count"] for r in spark.read.option("header", True).csv(table).collect()}
     assert got["new"] == "1" and got["a"] == "2" and got["zz"] == "9"
+
+
+def test_lookup_latency_brute_force(spark):
+    root = root_of(ODD)
+    first_seen = {}
+    for r in read_table(spark, root, "line_records").collect():
+        for w in message_words(r["value"]):
+            key = (r["timestamp"], r["partition"], r["offset"])
+            if w not in first_seen or key < first_seen[w]:
+                first_seen[w] = key
+    asked = {}
+    for r in read_table(spark, root, "lookup_requests").collect():
+        asked[r["value"]] = min(asked.get(r["value"], r["timestamp"]), r["timestamp"])
+    got = {r["value"]: (r["first_requested"], r["first_seen"], r["latency_s"])
+           for r in lookup.lookup_latency_query(spark, root).collect()}
+    assert set(got) == set(asked)
+    for value, t in asked.items():
+        seen = first_seen.get(value, (None,))[0]
+        assert got[value][:2] == (t, seen)
+        if seen is None:
+            assert got[value][2] is None
+        else:
+            assert abs(got[value][2] - (t - seen).total_seconds()) < 1e-6
