@@ -13,22 +13,34 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
+def recommended_conf(shuffle_partitions: int | None = None,
+                     input_bytes: int | None = None,
+                     partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Settings the pipelines are designed for.
 
     UTC session time keeps window and day boundaries independent of the host, AQE
-    re-plans joins and coalesces shuffle partitions at runtime, and skew-join splitting
-    protects joins on hot keys.
+    re-plans joins, coalesces small shuffle partitions and splits skewed ones, and the
+    RocksDB state store keeps streaming state (running counts, dedup keys) on local
+    disk instead of the executor heap.
+
+    With ``input_bytes`` (the size of the tables a job reads) the shuffle starts with
+    about one partition per ``partition_bytes`` of input, so that partitions fit in
+    executor memory at any scale; AQE then merges the small ones. Scan splits use the
+    same size.
     """
     conf = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+    if shuffle_partitions is None and input_bytes:
+        shuffle_partitions = max(200, -(-input_bytes // partition_bytes))
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     return conf
