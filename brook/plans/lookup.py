@@ -256,19 +256,27 @@ def refresh_word_table(books: DataFrame, table: str, staging: str, buckets: int
 
 
 def lexicon_coverage(books: DataFrame, table: DataFrame) -> DataFrame:
-    """Per language folder: tokens, tokens whose Word the stored table holds, and share."""
+    """Per language folder: tokens, tokens whose Word the stored table holds, and share.
+
+    Every lang of the books has a row, also one whose books hold no tokens (coverage
+    NULL then).
+    """
     from brook.plans.words import corpus_tokens
 
     per_word = corpus_tokens(books, ["lang"]).groupBy("lang", "Word").agg(
         F.count(F.lit(1)).alias("n"))
     known = stored_words(table).filter(F.col("Word") != "").select(
         "Word", F.lit(1).alias("known"))
-    joined = per_word.join(known, "Word", "left")
+    per_lang = per_word.join(known, "Word", "left").groupBy("lang").agg(
+        F.sum("n").cast("long").alias("tokens"),
+        F.coalesce(F.sum(F.when(F.col("known") == 1, F.col("n"))), F.lit(0))
+        .cast("long").alias("covered"))
+    langs = books.select("lang").distinct()
     return (
-        joined.groupBy("lang")
-        .agg(F.sum("n").cast("long").alias("tokens"),
-             F.coalesce(F.sum(F.when(F.col("known") == 1, F.col("n"))), F.lit(0))
-             .cast("long").alias("covered"))
+        langs.join(per_lang, langs["lang"].eqNullSafe(per_lang["lang"]), "left")
+        .select(langs["lang"],
+                F.coalesce(per_lang["tokens"], F.lit(0)).cast("long").alias("tokens"),
+                F.coalesce(per_lang["covered"], F.lit(0)).cast("long").alias("covered"))
         .withColumn("coverage",
                     F.when(F.col("tokens") > 0, F.col("covered") / F.col("tokens")))
     )
@@ -381,9 +389,13 @@ WHERE "Word" IS NOT NULL AND "Word" NOT IN (SELECT "Word" FROM fresh)
 
 LEXICON_COVERAGE_SQL = _TOKENS_SQL + """
 , k AS (SELECT DISTINCT "Word" FROM word_table WHERE "Word" IS NOT NULL AND "Word" <> '')
-SELECT lang, count(*)::BIGINT AS tokens, count(k."Word")::BIGINT AS covered,
-       CASE WHEN count(*) > 0 THEN count(k."Word")::DOUBLE / count(*) END AS coverage
-FROM tokens LEFT JOIN k USING ("Word") GROUP BY 1
+, per AS (
+  SELECT lang, count(*) AS tokens, count(k."Word") AS covered
+  FROM tokens LEFT JOIN k USING ("Word") GROUP BY 1
+)
+SELECT l.lang, coalesce(per.tokens, 0)::BIGINT AS tokens, coalesce(per.covered, 0)::BIGINT AS covered,
+       CASE WHEN coalesce(per.tokens, 0) > 0 THEN per.covered::DOUBLE / per.tokens END AS coverage
+FROM (SELECT DISTINCT lang FROM books) l LEFT JOIN per ON l.lang IS NOT DISTINCT FROM per.lang
 """
 
 BOOK_WORD_LOOKUP_SQL = _TOKENS_SQL + """

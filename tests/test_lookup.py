@@ -144,3 +144,13 @@ def test_lookup_latency_brute_force(spark):
             assert got[value][2] is None
         else:
             assert abs(got[value][2] - (t - seen).total_seconds()) < 1e-6
+
+
+def test_coverage_keeps_languages_without_tokens(spark):
+    books = spark.createDataFrame(
+        [(1, "p1", "es", "hola hola"), (2, "p2", "de", "  \n"), (3, "p3", None, "")],
+        "book_id long, path string, lang string, text string")
+    table = spark.createDataFrame([("hola", "1"), ("", "2")], "Word string, Count string")
+    got = {r["lang"]: (r["tokens"], r["covered"], r["coverage"])
+           for r in lookup.lexicon_coverage(books, table).collect()}
+    assert got == {"es": (2, 2, 1.0), "de": (0, 0, None), None: (1, 0, 0.0)}
