@@ -782,3 +782,10 @@ SELECT d.day, records::BIGINT AS records, unparsable::BIGINT AS unparsable,
        coalesce(res.resent, 0)::BIGINT AS resent
 FROM daily d JOIN rep USING (day) LEFT JOIN res USING (day)
 """
+
+TELEMETRY_DEDUP_STREAM_SQL = _PARSED_SQL + """
+SELECT decode(key) AS key, name, latitude, longitude, altitude, velocity, visibility, footprint,
+       "timestamp", daynum, solar_lat, solar_lon, units
+FROM parsed WHERE key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "partition", "offset") = 1
+"""

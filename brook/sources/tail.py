@@ -15,7 +15,6 @@ path. A file that shrinks raises an error: truncation and rotation are not suppo
 from __future__ import annotations
 
 import glob
-import json
 import os
 
 from pyspark.sql import SparkSession
@@ -128,8 +127,3 @@ class TailFilesDataSource(DataSource):
 def register(spark: SparkSession) -> None:
     """Make ``tail_files`` available to ``spark.readStream.format``."""
     spark.dataSource.register(TailFilesDataSource)
-
-
-def offsets_json(offset: dict) -> str:
-    """Offsets as stored in the checkpoint, for inspection."""
-    return json.dumps(offset, sort_keys=True)

@@ -29,6 +29,7 @@ def root_of(scale):
     (telemetry.delivery_delay_stats_query, telemetry.DELIVERY_DELAY_STATS_SQL),
     (telemetry.satellite_catalog_query, telemetry.SATELLITE_CATALOG_SQL),
     (telemetry.telemetry_quality_report_query, telemetry.TELEMETRY_QUALITY_REPORT_SQL),
+    (telemetry.telemetry_dedup_stream_query, telemetry.TELEMETRY_DEDUP_STREAM_SQL),
 ])
 @pytest.mark.parametrize("scale", ["0.01", ODD])
 def test_matches_reference_sql(spark, query, sql, scale):
@@ -117,3 +118,14 @@ def test_late_data_trace(spark, scratch):
     got = sorted((r["start"].timestamp(), r["end"].timestamp(), r["max_altitude"], r["min_altitude"])
                  for r in spark.read.parquet(f"{scratch}/gold").collect())
     assert got == [(100, 105, 12, 1), (105, 110, 25, 20), (110, 115, 30, 30), (115, 120, 40, 40)]
+
+
+@pytest.mark.parametrize("scale", ["0.01", ODD])
+def test_dedup_stream_equals_batch_rule(spark, scale):
+    root = root_of(scale)
+    got = telemetry.telemetry_dedup_stream_query(spark, root)
+    want = telemetry.telemetry_dedup(read_table(spark, root, "telemetry_records"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    keys = read_table(spark, root, "telemetry_records").filter(F.col("key").isNotNull())
+    assert got.count() == keys.select("key").distinct().count()
