@@ -60,7 +60,7 @@ def complete_lines(appends: DataFrame, appends_per_bucket: int = 1024) -> DataFr
 
 def run_file_source(spark: SparkSession, folder: str, topic: str, checkpoint: str,
                     backend: str = "parquet", servers: str | None = None,
-                    available_now: bool = True):
+                    available_now: bool = True, max_bytes_per_partition: int | None = None):
     """Source side of the relay: complete lines of files under ``folder`` to a topic.
 
     Data appended to files already read is picked up on later micro-batches; the
@@ -69,7 +69,10 @@ def run_file_source(spark: SparkSession, folder: str, topic: str, checkpoint: st
     from brook.sources.tail import register
 
     register(spark)
-    lines = spark.readStream.format("tail_files").option("path", folder).load()
+    reader = spark.readStream.format("tail_files").option("path", folder)
+    if max_bytes_per_partition:
+        reader = reader.option("maxBytesPerPartition", max_bytes_per_partition)
+    lines = reader.load()
 
     def forward(batch: DataFrame, batch_id: int) -> None:
         produced = batch.select(encode_utf8(F.col("path")).alias("key"),

@@ -3,9 +3,11 @@
 Spark's file source never re-reads a file it has seen, so appends to a file would be
 lost. This Python data source keeps, per file, the byte size seen at the end of each
 micro-batch as its offset. Planning only lists file sizes; the bytes themselves are
-read by executors, one partition per file that grew. A partition reads back from its
-start position to the beginning of the line in progress, then forward to the new
-size, and emits the lines whose terminator completes in that range. A final ``\\r``
+read by executors: each grown file's new byte range is cut into partitions of at most
+``maxBytesPerPartition`` bytes (64 MiB by default). A partition reads back from its
+start position to the beginning of the line in progress, then forward to its end,
+and emits the lines whose terminator completes in that range, so every line is
+emitted by exactly one partition. A final ``\\r``
 waits for the next byte, which decides between ``\\r`` and ``\\r\\n``.
 
 Files must live on storage that the driver and every executor can open by the same
@@ -22,6 +24,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 SCHEMA = "path string, line string"
 _BACKSCAN = 64 * 1024
+_MAX_PARTITION_BYTES = 64 * 1024 * 1024
 
 
 class _Range(InputPartition):
@@ -76,6 +79,7 @@ class TailFilesReader(DataSourceStreamReader):
             raise ValueError("tail_files needs a path option (a folder or a glob)")
         if os.path.isdir(self.pattern):
             self.pattern = os.path.join(self.pattern, "**", "*")
+        self.chunk = int(options.get("maxBytesPerPartition", _MAX_PARTITION_BYTES))
 
     def _sizes(self) -> dict[str, int]:
         files = glob.glob(self.pattern, recursive=True)
@@ -94,8 +98,8 @@ class TailFilesReader(DataSourceStreamReader):
             seen = before.get(path, 0)
             if size < seen:
                 raise RuntimeError(f"{path} shrank from {seen} to {size} bytes")
-            if size > seen:
-                ranges.append(_Range(path, seen, size))
+            for low in range(seen, size, self.chunk):
+                ranges.append(_Range(path, low, min(size, low + self.chunk)))
         return ranges
 
     def read(self, partition: _Range):

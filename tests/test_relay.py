@@ -66,3 +66,30 @@ def test_streaming_relay_picks_up_appends(spark, scratch):
     await_all([relay.run_file_source(spark, spool, topic, os.path.join(scratch, "src_ck"))])
     await_all([relay.run_topic_sink(spark, topic, out, os.path.join(scratch, "sink_ck"))])
     assert sorted(r["value"] for r in spark.read.text(out).collect()) == ["a", "bc", "d"]
+
+
+def test_tail_reader_small_partitions_emit_each_line_once():
+    import random
+
+    from brook.sources.tail import TailFilesReader
+
+    rng = random.Random(5)
+    # Random text with every terminator kind, made up for the test.
+    pieces = ["ab", "c", "\n", "\r", "\r\n", "", "long line " * 3]
+    data = "".join(rng.choice(pieces) for _ in range(400)).encode()
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "f.txt")
+    want = list(complete_lines_in(data, 0, 0))
+    for cut in (0, 37, len(data) // 2):
+        with open(path, "wb") as fh:
+            fh.write(data[:cut])
+        reader = TailFilesReader({"path": folder, "maxBytesPerPartition": "7"})
+        first = reader.partitions({"files": {}}, {"files": {path: cut}})
+        with open(path, "wb") as fh:
+            fh.write(data)
+        second = reader.partitions({"files": {path: cut}}, {"files": {path: len(data)}})
+        got = [line for part in first + second for _, line in reader.read(part)]
+        assert got == want
