@@ -255,12 +255,13 @@ def telemetry_quality_report(records: DataFrame) -> DataFrame:
     parsed = parse_readings(base, keep=["partition", "offset", "record_ts", "key"])
     reason = quarantine_reason(parsed)
     event = F.timestamp_seconds(F.col("timestamp").cast("long"))
-    rows = parsed.select(
+    # Both aggregates below read these narrow rows; staging them parses the JSON once.
+    rows = stage(parsed.select(
         "partition", "offset", "key", _utc_day(F.col("record_ts")).alias("day"),
         reason.alias("reason"),
         (F.col("timestamp").isNotNull()
          & (F.unix_micros("record_ts") > F.unix_micros(event) + 10_000_000)).alias("late"),
-    )
+    ), "quality_rows")
     daily = rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason") == "unparsable", 1)).alias("unparsable"),
