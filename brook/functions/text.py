@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 # Java's \W class (ASCII only): anything but ASCII letters, digits and underscore.
 NONWORD_CLASS = "[^a-zA-Z0-9_]"
-# The single space character used by the handout's tokenizer.
+# The single space character of the single-space tokenizer.
 SPACE_CLASS = " "
 # Characters that survive batch normalization; everything else is deleted.
 KEPT_CHARACTERS = "a-z0-9áàâäéèêëíìîïóòôöúùûüñ"
@@ -50,7 +50,7 @@ def nonword_tokens(text: Column) -> Column:
 
 
 def space_tokens(text: Column) -> Column:
-    """Words of the handout's variant: lower-case, then split at every single space."""
+    """Words of the single-space variant: lower-case, then split at every single space."""
     return java_split(F.lower(text), SPACE_CLASS, runs=False)
 
 

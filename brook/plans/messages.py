@@ -3,7 +3,7 @@ first sightings, exactly-once landing, replay and topic health.
 
 A message's value is decoded as UTF-8 (invalid sequences become U+FFFD); a NULL value
 has no words. The streaming tokenizer lower-cases the text and splits it on runs of
-ASCII non-word characters with Java's split rules; the handout's variant splits at
+ASCII non-word characters with Java's split rules; the single-space variant splits at
 every single space.
 """
 

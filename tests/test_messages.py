@@ -70,8 +70,8 @@ def _stage(spark, folder, name, lines, start_offset):
     df.coalesce(1).write.parquet(os.path.join(folder, name))
 
 
-def test_handout_changelog_batch_by_batch(spark, scratch):
-    # The handout's two sentences, one publish each; the first ends in a space.
+def test_changelog_batch_by_batch(spark, scratch):
+    # Two sentences made up for the test, one publish each; the first ends in a space.
     source = os.path.join(scratch, "topic")
     changelog = os.path.join(scratch, "changelog")
     checkpoint = os.path.join(scratch, "ck")
