@@ -42,6 +42,7 @@ def test_exact_match_cases(spark):
 
 
 def test_word_table_rules(spark):
+    # Dirty stored rows (bad counts, blank and repeated words) made up for the test.
     rows = [("a", "12"), ("a", "13"), ("b", " 1"), ("c", "1.5e3"), ("d", "n/a"), ("e", "-3"),
             ("f", "１２"), ("g", "9223372036854775807"), ("h", "9223372036854775808"),
             (None, "1"), ("", "1"), ("i", None), ("j", "007"), ("j", "x"), ("k", "1"), ("k", "1")]

@@ -47,6 +47,7 @@ def records_of(spark, values, start=1_777_630_580):
 
 
 def test_bad_messages_keep_a_row(spark):
+    # Malformed and truncated messages made up for the test.
     values = ["nope", "", None, '{"name":"x","altitude":"high","timestamp":5}',
               '{"name":"x","timestamp":2147483648,"altitude":1}', '{"name": "x", "id": 1, "alt']
     rows = telemetry.bronze_rows(records_of(spark, values)).collect()

@@ -7,6 +7,7 @@ from brook.sources.tables import read_table
 from conftest import data_dir
 from oracle import assert_same_rows
 
+# Two small texts made up for the test, with punctuation, accents and joined pieces.
 TEXTS = [" ¡Árbol! árbol -- Amigo, amigo\n", "garçon straße l'eau foo_bar 3.14 abcde abcdef"]
 
 
