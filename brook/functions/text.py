@@ -23,15 +23,17 @@ SPACE_CLASS = " "
 KEPT_CHARACTERS = "a-z0-9áàâäéèêëíìîïóòôöúùûüñ"
 
 
-def java_split(text: Column, delimiter_class: str, runs: bool = True) -> Column:
-    """Split like Java's ``String.split`` on a delimiter class.
+def trim_trailing(text: Column, delimiter_class: str) -> Column:
+    """``text`` without its final run of delimiters."""
+    return F.regexp_replace(text, f"(?<!{delimiter_class}){delimiter_class}++\\z", "")
 
-    ``runs=True`` splits on runs of the class (``C+``); ``runs=False`` on each single
-    occurrence (two delimiters in a row give an empty piece between them).
-    NULL text gives NULL.
+
+def split_trimmed(trimmed: Column, text: Column, delimiter_class: str, runs: bool = True) -> Column:
+    """Java split pieces of ``text`` given ``trimmed = trim_trailing(text, ...)``.
+
+    A non-empty text that trims to nothing has no pieces; otherwise the trimmed text is
+    split, so a leading delimiter gives a leading empty piece and "" gives [""].
     """
-    trailing = f"(?<!{delimiter_class}){delimiter_class}++\\z"
-    trimmed = F.regexp_replace(text, trailing, "")
     pattern = f"{delimiter_class}+" if runs else delimiter_class
     return (
         F.when((F.length(trimmed) == 0) & (F.length(text) > 0), F.array().cast("array<string>"))
@@ -39,6 +41,16 @@ def java_split(text: Column, delimiter_class: str, runs: bool = True) -> Column:
     )
 
 
+def java_split(text: Column, delimiter_class: str, runs: bool = True) -> Column:
+    """Split like Java's ``String.split`` on a delimiter class.
+
+    ``runs=True`` splits on runs of the class (``C+``); ``runs=False`` on each single
+    occurrence (two delimiters in a row give an empty piece between them).
+    NULL text gives NULL.
+    """
+    return split_trimmed(trim_trailing(text, delimiter_class), text, delimiter_class, runs)
+
+
 def whitespace_tokens(text: Column) -> Column:
     """Raw tokens of the batch jobs: split on runs of ASCII white space."""
     return java_split(text, WHITESPACE_CLASS, runs=True)
@@ -66,3 +78,11 @@ def normalize_word(token: Column) -> Column:
 def decode_utf8(value: Column) -> Column:
     """Decode bytes as UTF-8, turning each invalid sequence into U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
+
+
+# Tokenizers by name: (delimiter class, split on runs, lower-case the text first).
+TOKENIZERS = {
+    "whitespace": (WHITESPACE_CLASS, True, False),
+    "nonword": (NONWORD_CLASS, True, True),
+    "space": (SPACE_CLASS, False, True),
+}

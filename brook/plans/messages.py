@@ -15,21 +15,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.functions.codec import decode_long, encode_long, encode_utf8
-from brook.functions.text import decode_utf8, nonword_tokens, space_tokens
+from brook.functions.text import decode_utf8
 from brook.operators.counting import count_by_key, top_k_per_group
+from brook.operators.tokens import explode_tokens
 from brook.session import run_folder
 from brook.sources.tables import read_table, table_path
 from brook.sources.topics import publish, read_topic, stream_topic
 from brook.streaming.run import append_files, await_all, for_each_batch
 
-TOKENIZERS = {"nonword": nonword_tokens, "space": space_tokens}
-
-
 def message_words(records: DataFrame, keep: Sequence[str] = (),
                   tokenizer: str = "nonword") -> DataFrame:
     """One row per word occurrence: the ``keep`` columns and ``word``."""
-    split = TOKENIZERS[tokenizer]
-    return records.select(*keep, F.explode(split(decode_utf8(F.col("value")))).alias("word"))
+    return explode_tokens(records, decode_utf8(F.col("value")), keep, tokenizer, "word")
 
 
 def running_counts(records: DataFrame, tokenizer: str = "nonword",

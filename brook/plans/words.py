@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brook.functions.text import normalize_word, nonword_tokens, whitespace_tokens
+from brook.functions.text import normalize_word
 from brook.operators.counting import (
     count_by_key,
     label_total,
@@ -23,6 +23,7 @@ from brook.operators.counting import (
     sum_or_zero,
     top_rows,
 )
+from brook.operators.tokens import explode_tokens
 from brook.sources.files import scan_corpus, write_csv
 from brook.sources.tables import read_table
 
@@ -30,7 +31,7 @@ from brook.sources.tables import read_table
 def corpus_tokens(books: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per token: the ``keep`` columns and the normalized ``Word``."""
     keep = list(keep)
-    raw = books.select(*keep, F.explode(whitespace_tokens(F.col("text"))).alias("_token"))
+    raw = explode_tokens(books, F.col("text"), keep, "whitespace", "_token")
     return raw.select(*keep, normalize_word(F.col("_token")).alias("Word"))
 
 
@@ -78,7 +79,7 @@ def top_words(books: DataFrame, n: int = 20) -> DataFrame:
 
 def nonword_word_count(books: DataFrame) -> DataFrame:
     """Word frequencies with the streaming tokenizer (split on ASCII non-word runs)."""
-    words = books.select(F.explode(nonword_tokens(F.col("text"))).alias("word"))
+    words = explode_tokens(books, F.col("text"), tokenizer="nonword", name="word")
     return count_by_key(words, "word", "count")
 
 
