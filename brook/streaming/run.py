@@ -114,11 +114,6 @@ def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> No
         time.sleep(0.1)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sink folder back as a batch DataFrame."""
-    return spark.read.parquet(path)
-
-
 def write_lines(stream: DataFrame, path: str, checkpoint: str, column: str = "value",
                 available_now: bool = True) -> StreamingQuery:
     """Append each record's ``column`` as one text line to files under ``path``."""
