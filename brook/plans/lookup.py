@@ -170,7 +170,8 @@ def word_table_status(table: DataFrame) -> DataFrame:
     plain ASCII digits or exceeds the signed 64-bit range; a Word shared with another
     row passing the first two rules.
     """
-    digits = F.col("Count").rlike("^[0-9]+$")
+    # \z, not $: in Java regex $ also matches before a final line break.
+    digits = F.col("Count").rlike("^[0-9]+\\z")
     significant = F.regexp_replace("Count", "^0+(?=[0-9])", "")
     fits = (F.length(significant) < 19) | (
         (F.length(significant) == 19) & (significant <= F.lit("9223372036854775807"))

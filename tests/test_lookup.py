@@ -45,7 +45,7 @@ def test_word_table_rules(spark):
     # Dirty stored rows (bad counts, blank and repeated words) made up for the test.
     rows = [("a", "12"), ("a", "13"), ("b", " 1"), ("c", "1.5e3"), ("d", "n/a"), ("e", "-3"),
             ("f", "１２"), ("g", "9223372036854775807"), ("h", "9223372036854775808"),
-            (None, "1"), ("", "1"), ("i", None), ("j", "007"), ("j", "x"), ("k", "1"), ("k", "1")]
+            (None, "1"), ("", "1"), ("i", None), ("j", "007"), ("j", "x"), ("k", "1"), ("k", "1"), ("m", "12\n")]
     table = spark.createDataFrame(rows, "Word string, Count string")
     got = [(r["Word"], r["Count"], r["status"]) for r in lookup.word_table_status(table).collect()]
     status = Counter((w, c, s) for w, c, s in got)
@@ -55,7 +55,8 @@ def test_word_table_rules(spark):
         ("e", "-3", "bad_count"): 1, ("f", "１２", "bad_count"): 1,
         ("g", "9223372036854775807", "ok"): 1, ("h", "9223372036854775808", "bad_count"): 1,
         (None, "1", "null_word"): 1, ("", "1", "null_word"): 1, ("i", None, "bad_count"): 1,
-        ("j", "007", "ok"): 1, ("j", "x", "bad_count"): 1, ("k", "1", "duplicate_word"): 2})
+        ("j", "007", "ok"): 1, ("j", "x", "bad_count"): 1, ("k", "1", "duplicate_word"): 2,
+        ("m", "12\n", "bad_count"): 1})
 
 
 def test_split_word_table_writes_both_tables(spark, scratch):
