@@ -140,6 +140,9 @@ def run_word_count(
         result = frequent_word_total(books, 100 if parameter is None else int(parameter))
     else:
         raise ValueError(f"unknown variant {variant!r}")
+    # Showing and writing are two actions; keep the (vocabulary-sized) result so the
+    # corpus is tokenized once.
+    result = result.persist()
     if variant != "frequent_total" and show:
         result.show(show, truncate=False)
     write_csv(result, output, single_file=True)
