@@ -51,7 +51,11 @@ def merge_into_partitions(
         )
         merged = combine(stored.unionByName(updates))
     else:
-        merged = combine(updates)
+        # Nothing stored yet: the combined batch is the table. A replay after a failure
+        # finds no committed table (no _SUCCESS) and rewrites it.
+        combine(updates).write.mode("overwrite").partitionBy(partition_col).format(fmt) \
+            .option("header", True).save(table)
+        return
     merged.write.mode("overwrite").partitionBy(partition_col).format(fmt) \
         .option("header", True).save(staging)
     (
