@@ -216,51 +216,51 @@ def _books(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "books")
 
 
-def document_frequency_query(spark, root):
+def document_frequency_query(spark: SparkSession, root: str) -> DataFrame:
     return document_frequency(_books(spark, root))
 
 
-def tfidf_top_terms_query(spark, root):
+def tfidf_top_terms_query(spark: SparkSession, root: str) -> DataFrame:
     return tfidf_top_terms(_books(spark, root))
 
 
-def book_stats_query(spark, root):
+def book_stats_query(spark: SparkSession, root: str) -> DataFrame:
     return book_stats(_books(spark, root))
 
 
-def word_length_histogram_query(spark, root):
+def word_length_histogram_query(spark: SparkSession, root: str) -> DataFrame:
     return word_length_histogram(_books(spark, root))
 
 
-def initial_letter_counts_query(spark, root):
+def initial_letter_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return initial_letter_counts(_books(spark, root))
 
 
-def bigram_count_query(spark, root):
+def bigram_count_query(spark: SparkSession, root: str) -> DataFrame:
     return bigram_count(_books(spark, root))
 
 
-def hapax_words_query(spark, root):
+def hapax_words_query(spark: SparkSession, root: str) -> DataFrame:
     return hapax_words(_books(spark, root))
 
 
-def word_rank_query(spark, root):
+def word_rank_query(spark: SparkSession, root: str) -> DataFrame:
     return word_rank(_books(spark, root))
 
 
-def word_book_index_query(spark, root):
+def word_book_index_query(spark: SparkSession, root: str) -> DataFrame:
     return word_book_index(_books(spark, root))
 
 
-def duplicate_books_query(spark, root):
+def duplicate_books_query(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_books(_books(spark, root))
 
 
-def approx_distinct_words_query(spark, root):
+def approx_distinct_words_query(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_words(_books(spark, root))
 
 
-def approx_top_words_query(spark, root):
+def approx_top_words_query(spark: SparkSession, root: str) -> DataFrame:
     return approx_top_words(_books(spark, root))
 
 

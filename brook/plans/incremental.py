@@ -88,5 +88,5 @@ def incremental_word_count(spark: SparkSession, root: str, runs: int = 3) -> Dat
     return stored_totals(spark, state)
 
 
-def incremental_word_count_query(spark, root):
+def incremental_word_count_query(spark: SparkSession, root: str) -> DataFrame:
     return incremental_word_count(spark, root)

@@ -285,44 +285,44 @@ def lexicon_coverage(books: DataFrame, table: DataFrame) -> DataFrame:
 
 # Query forms over the stored tables under ``root``.
 
-def word_lookup_query(spark, root):
+def word_lookup_query(spark: SparkSession, root: str) -> DataFrame:
     return word_lookup(spark, root)
 
 
-def book_word_lookup_query(spark, root):
+def book_word_lookup_query(spark: SparkSession, root: str) -> DataFrame:
     return book_word_lookup(spark, root)
 
 
-def lookup_misses_query(spark, root):
+def lookup_misses_query(spark: SparkSession, root: str) -> DataFrame:
     return lookup_misses(read_table(spark, root, "lookup_requests"),
                          read_table(spark, root, "word_table"))
 
 
-def lookup_hit_rate_query(spark, root):
+def lookup_hit_rate_query(spark: SparkSession, root: str) -> DataFrame:
     return lookup_hit_rate(read_table(spark, root, "lookup_requests"),
                            read_table(spark, root, "word_table"))
 
 
-def live_count_lookup_query(spark, root):
+def live_count_lookup_query(spark: SparkSession, root: str) -> DataFrame:
     return live_count_lookup(read_table(spark, root, "lookup_requests"),
                              read_table(spark, root, "line_records"))
 
 
-def lookup_latency_query(spark, root):
+def lookup_latency_query(spark: SparkSession, root: str) -> DataFrame:
     return lookup_latency(read_table(spark, root, "lookup_requests"),
                           read_table(spark, root, "line_records"))
 
 
-def word_table_check_query(spark, root):
+def word_table_check_query(spark: SparkSession, root: str) -> DataFrame:
     return word_table_status(read_table(spark, root, "word_table"))
 
 
-def word_table_refresh_query(spark, root):
+def word_table_refresh_query(spark: SparkSession, root: str) -> DataFrame:
     return word_table_refresh(read_table(spark, root, "word_table"),
                               read_table(spark, root, "books"))
 
 
-def lexicon_coverage_query(spark, root):
+def lexicon_coverage_query(spark: SparkSession, root: str) -> DataFrame:
     return lexicon_coverage(read_table(spark, root, "books"),
                             read_table(spark, root, "word_table"))
 

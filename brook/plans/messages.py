@@ -265,47 +265,47 @@ def topic_audit(records: DataFrame) -> DataFrame:
 
 # Query forms over the stored tables under ``root``.
 
-def streaming_word_count_query(spark, root):
+def streaming_word_count_query(spark: SparkSession, root: str) -> DataFrame:
     return streaming_word_count(spark, root)
 
 
-def space_word_count_query(spark, root):
+def space_word_count_query(spark: SparkSession, root: str) -> DataFrame:
     return space_word_count(spark, root)
 
 
-def exactly_once_word_count_query(spark, root):
+def exactly_once_word_count_query(spark: SparkSession, root: str) -> DataFrame:
     return exactly_once_word_count(spark, root)
 
 
-def render_count_changelog_query(spark, root):
+def render_count_changelog_query(spark: SparkSession, root: str) -> DataFrame:
     return render_count_changelog(spark, root)
 
 
-def windowed_word_count_query(spark, root):
+def windowed_word_count_query(spark: SparkSession, root: str) -> DataFrame:
     return windowed_word_counts(read_table(spark, root, "line_records"))
 
 
-def trending_words_query(spark, root):
+def trending_words_query(spark: SparkSession, root: str) -> DataFrame:
     return trending_words(read_table(spark, root, "line_records"))
 
 
-def new_words_stream_query(spark, root):
+def new_words_stream_query(spark: SparkSession, root: str) -> DataFrame:
     return new_words(read_table(spark, root, "line_records"))
 
 
-def vocabulary_growth_query(spark, root):
+def vocabulary_growth_query(spark: SparkSession, root: str) -> DataFrame:
     return vocabulary_growth(read_table(spark, root, "line_records"))
 
 
-def record_dedup_query(spark, root):
+def record_dedup_query(spark: SparkSession, root: str) -> DataFrame:
     return record_dedup(spark, root)
 
 
-def topic_replay_query(spark, root):
+def topic_replay_query(spark: SparkSession, root: str) -> DataFrame:
     return topic_replay(spark, root)
 
 
-def topic_audit_query(spark, root):
+def topic_audit_query(spark: SparkSession, root: str) -> DataFrame:
     both = read_table(spark, root, "line_records").unionByName(
         read_table(spark, root, "telemetry_records"))
     return topic_audit(both)

@@ -91,7 +91,7 @@ def run_topic_sink(spark: SparkSession, topic: str, output: str, checkpoint: str
                         checkpoint, fmt="text", available_now=available_now)
 
 
-def file_relay_query(spark, root):
+def file_relay_query(spark: SparkSession, root: str) -> DataFrame:
     return complete_lines(read_table(spark, root, "file_chunks"))
 
 

@@ -534,55 +534,55 @@ def _records(spark, root):
     return read_table(spark, root, "telemetry_records")
 
 
-def bronze_ingest_query(spark, root):
+def bronze_ingest_query(spark: SparkSession, root: str) -> DataFrame:
     return bronze_ingest(spark, root)
 
 
-def gold_altitude_query(spark, root):
+def gold_altitude_query(spark: SparkSession, root: str) -> DataFrame:
     return gold_altitude(spark, root)
 
 
-def gold_altitude_batch_query(spark, root):
+def gold_altitude_batch_query(spark: SparkSession, root: str) -> DataFrame:
     return altitude_windows(bronze_rows(_records(spark, root)))
 
 
-def gold_altitude_upsert_query(spark, root):
+def gold_altitude_upsert_query(spark: SparkSession, root: str) -> DataFrame:
     return gold_altitude_upsert(spark, root)
 
 
-def publish_telemetry_query(spark, root):
+def publish_telemetry_query(spark: SparkSession, root: str) -> DataFrame:
     return publish_telemetry(_records(spark, root))
 
 
-def bronze_quarantine_query(spark, root):
+def bronze_quarantine_query(spark: SparkSession, root: str) -> DataFrame:
     return bronze_quarantine(_records(spark, root))
 
 
-def telemetry_quality_report_query(spark, root):
+def telemetry_quality_report_query(spark: SparkSession, root: str) -> DataFrame:
     return telemetry_quality_report(_records(spark, root))
 
 
-def silver_telemetry_query(spark, root):
+def silver_telemetry_query(spark: SparkSession, root: str) -> DataFrame:
     return silver_readings(_records(spark, root))
 
 
-def telemetry_dedup_stream_query(spark, root):
+def telemetry_dedup_stream_query(spark: SparkSession, root: str) -> DataFrame:
     return telemetry_dedup_stream(spark, root)
 
 
-def late_telemetry_query(spark, root):
+def late_telemetry_query(spark: SparkSession, root: str) -> DataFrame:
     return late_rows(_records(spark, root))
 
 
-def altitude_sliding_range_query(spark, root):
+def altitude_sliding_range_query(spark: SparkSession, root: str) -> DataFrame:
     return altitude_sliding_range(bronze_rows(_records(spark, root)))
 
 
-def delivery_delay_stats_query(spark, root):
+def delivery_delay_stats_query(spark: SparkSession, root: str) -> DataFrame:
     return delivery_delay_stats(_records(spark, root))
 
 
-def satellite_catalog_query(spark, root):
+def satellite_catalog_query(spark: SparkSession, root: str) -> DataFrame:
     return satellite_catalog(_records(spark, root))
 
 
