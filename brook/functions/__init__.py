@@ -1,0 +1 @@
+"""Column expressions: tokenizers, normalization, schemas and byte codecs."""

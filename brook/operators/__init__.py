@@ -1,0 +1 @@
+"""Reusable DataFrame operators: counting, top-k, ordered scans, quantiles, tokens."""

@@ -1,0 +1 @@
+"""Readers and writers: stored tables, corpora, CSV, topics and tailed files."""

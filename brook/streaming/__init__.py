@@ -1,0 +1 @@
+"""Structured Streaming helpers: running queries, sinks and lake-table upserts."""
