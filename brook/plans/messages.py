@@ -164,6 +164,30 @@ def trending_words(records: DataFrame, width: str = "10 minutes", k: int = 5) ->
     return top.select("window_start", "window_end", "rank", "word", "count")
 
 
+def burst_words(records: DataFrame, width_seconds: int = 600, history: int = 6,
+                factor: float = 3.0, min_count: int = 5) -> DataFrame:
+    """Words whose count in a tumbling window jumps far above their recent average.
+
+    ``baseline`` is the word's mean count over the ``history`` preceding windows,
+    windows without the word counting as 0. A word bursts in a window when its count
+    is at least ``min_count`` and at least ``factor`` times the baseline. The empty word
+    is left out. The history window per word spans at most the number of windows in
+    the data's time range, however frequent the word.
+    """
+    words = message_words(records, ["timestamp"]).filter(F.col("word") != "")
+    slot = F.floor(F.unix_seconds("timestamp") / width_seconds)
+    counted = words.groupBy(slot.alias("slot"), "word").agg(F.count(F.lit(1)).alias("count"))
+    before = Window.partitionBy("word").orderBy("slot").rangeBetween(-history, -1)
+    scored = counted.withColumn(
+        "baseline", F.coalesce(F.sum("count").over(before), F.lit(0)) / F.lit(float(history)))
+    bursts = scored.filter((F.col("count") >= min_count)
+                           & (F.col("count") >= F.col("baseline") * factor))
+    return bursts.select(
+        F.timestamp_seconds(F.col("slot") * width_seconds).alias("window_start"),
+        F.timestamp_seconds((F.col("slot") + 1) * width_seconds).alias("window_end"),
+        "word", "count", "baseline")
+
+
 def new_words(records: DataFrame) -> DataFrame:
     """First record of every word: smallest timestamp, then partition, then offset."""
     words = message_words(records, ["timestamp", "partition", "offset"])
@@ -293,6 +317,10 @@ def new_words_stream_query(spark: SparkSession, root: str) -> DataFrame:
     return new_words(read_table(spark, root, "line_records"))
 
 
+def stream_burst_words_query(spark: SparkSession, root: str) -> DataFrame:
+    return burst_words(read_table(spark, root, "line_records"))
+
+
 def vocabulary_growth_query(spark: SparkSession, root: str) -> DataFrame:
     return vocabulary_growth(read_table(spark, root, "line_records"))
 

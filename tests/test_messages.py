@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 from collections import Counter
 
@@ -193,3 +194,22 @@ def test_vocabulary_growth_brute_force(spark):
         want.append((hour, per_hour[hour], running))
     got = sorted(tuple(r) for r in messages.vocabulary_growth_query(spark, root).collect())
     assert got == want
+
+
+def test_burst_words_brute_force(spark):
+    root = root_of("0.01")
+    per = Counter()
+    for r in raw_records(spark, root):
+        slot = int(r["timestamp"].replace(tzinfo=dt.timezone.utc).timestamp()) // 600
+        for w in message_words(r["value"]):
+            if w:
+                per[(slot, w)] += 1
+    want = set()
+    for (slot, w), c in per.items():
+        baseline = sum(per.get((slot - k, w), 0) for k in range(1, 7)) / 6
+        if c >= 5 and c >= 3 * baseline:
+            want.add((slot * 600, w, c, round(baseline, 9)))
+    got = {(int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp()),
+            r["word"], r["count"], round(r["baseline"], 9))
+           for r in messages.stream_burst_words_query(spark, root).collect()}
+    assert got == want and want
