@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 def scan_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under ``path`` whole, one row per file: ``path``, ``text``.
 
-    ``wholetext`` is passed as an argument because the text reader's own default
-    overrides an earlier ``.option``. Zero-byte files give no row with this reader.
+    Files are read as bytes and decoded as UTF-8 (invalid sequences become U+FFFD).
+    Spark's file scans make no split for a zero-byte file, so such a file gives no row
+    here; a table that already holds one row per file (with an empty text for an
+    empty file) counts it as one empty token.
     """
-    return (
-        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     )
+    return files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:

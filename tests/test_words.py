@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from brook.functions.text import nonword_tokens, space_tokens, whitespace_tokens
 from brook.plans import words
+from brook.sources.files import scan_corpus
 from brook.sources.tables import read_table
 from conftest import data_dir
 from oracle import assert_same_rows
@@ -116,3 +117,6 @@ def test_word_count_job_writes_one_csv(spark, scratch):
     back = spark.read.csv(out, header=True)
     assert back.count() == 10
     assert back.first()["Count"] == "2"
+    # Spark's file scans skip a zero-byte file, so it adds no row to the folder's books.
+    open(os.path.join(corpus, "empty.txt"), "w").close()
+    assert words.word_count(scan_corpus(spark, os.path.join(scratch, "corpus"))).count() == 10
