@@ -8,6 +8,7 @@ given, in which case they process what is available and exit.
 from __future__ import annotations
 
 import argparse
+import re
 
 from pyspark.sql import SparkSession
 
@@ -93,7 +94,7 @@ def main(argv: list[str] | None = None) -> None:
         from brook.plans.lookup import run_word_lookup
         from brook.sources.files import stream_lines
 
-        if ":" in args.lines and not args.lines.startswith("/"):
+        if re.fullmatch(r"[\w.-]+:\d+", args.lines):
             host, port = args.lines.rsplit(":", 1)
             lines = stream_lines(spark, "", kind="socket", host=host, port=int(port))
         else:
