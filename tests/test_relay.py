@@ -93,3 +93,33 @@ def test_tail_reader_small_partitions_emit_each_line_once():
         second = reader.partitions({"files": {path: cut}}, {"files": {path: len(data)}})
         got = [line for part in first + second for _, line in reader.read(part)]
         assert got == want
+
+
+def _python_lines(content: str) -> list[str]:
+    if content.endswith("\r"):
+        content = content[:-1]
+    import re
+
+    return re.split(r"\r\n|\r|\n", content)[:-1]
+
+
+def test_complete_lines_random_appends(spark):
+    import random
+
+    rng = random.Random(11)
+    # Random files made up for the test, cut into random appends.
+    pieces = ["ab", "ñ", " ", "\n", "\r", "\r\n", "", "x" * 30]
+    rows, want = [], []
+    for f in range(60):
+        content = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 40)))
+        cuts = sorted(rng.randint(0, len(content)) for _ in range(rng.randint(0, 6)))
+        bounds = [0, *cuts, len(content)]
+        appends = [content[a:b] for a, b in zip(bounds, bounds[1:])]
+        for seq, data in enumerate(appends):
+            rows.append((f"f{f}", seq, None, data))
+            if rng.random() < 0.1:
+                rows.append((f"f{f}", seq, None, data))
+        want += [(f"f{f}", i + 1, line) for i, line in enumerate(_python_lines(content))]
+    df = spark.createDataFrame(rows, "path string, seq int, written timestamp, data string")
+    got = sorted((r["path"], r["line_no"], r["line"]) for r in relay.complete_lines(df).collect())
+    assert got == sorted(want)
