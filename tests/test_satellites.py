@@ -177,3 +177,25 @@ def test_pass_counts_follow_runs(spark, silver):
     got = {(r["id"], r["day"]): (r["daylight_runs"], r["visible_runs"], r["eclipse_runs"])
            for r in satellites.satellite_pass_counts_query(spark, root).collect()}
     assert got == {k: (c["daylight"], c["visible"], c["eclipse"]) for k, c in want.items()}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    root = root_of(ODD)
+
+    def frozen(df):
+        cols = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType)
+                else F.col(f.name) for f in df.schema.fields]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    queries = [satellites.satellite_daily_summary_query, satellites.altitude_trend_fit_query,
+               telemetry.telemetry_quality_report_query, telemetry.delivery_delay_stats_query]
+    utc = [frozen(q(spark, root)) for q in queries]
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        other = [frozen(q(spark, root)) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
