@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brook.plans.messages import message_words
-from brook.plans.words import word_counts
+from brook.plans.messages import message_words, new_words
+from brook.plans.words import corpus_tokens, word_counts
 from brook.session import run_folder, stage
 from brook.sources.files import scan_csv, write_csv
 from brook.sources.tables import read_table, stream_table
+from brook.streaming.merge import merge_into_partitions
 from brook.streaming.run import append_files, await_all, print_batches
 
 
@@ -154,8 +155,6 @@ def lookup_latency(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Per distinct requested value: its first request, the first sighting of an equal
     word on the text-lines topic (NULL if never seen) and the delay between them in
     seconds (negative when a word was asked for before it first appeared)."""
-    from brook.plans.messages import new_words
-
     asked = requests.groupBy("value").agg(F.min("timestamp").alias("first_requested"))
     seen = new_words(records).select(F.col("word").alias("value"), "first_seen")
     delay = (F.unix_micros("first_requested") - F.unix_micros("first_seen")) / 1e6
@@ -242,8 +241,6 @@ def refresh_word_table(books: DataFrame, table: str, staging: str, buckets: int
     buckets' files stay untouched. ``buckets`` must match the table's layout and
     ``staging`` must be a fresh folder per refresh.
     """
-    from brook.streaming.merge import merge_into_partitions
-
     fresh = word_counts(books).filter(F.col("Word") != "").select(
         "Word", F.col("Count").cast("string").alias("Count"), _word_bucket(buckets).alias("bucket"))
 
@@ -262,8 +259,6 @@ def lexicon_coverage(books: DataFrame, table: DataFrame) -> DataFrame:
     Every lang of the books has a row, also one whose books hold no tokens (coverage
     NULL then).
     """
-    from brook.plans.words import corpus_tokens
-
     per_word = corpus_tokens(books, ["lang"]).groupBy("lang", "Word").agg(
         F.count(F.lit(1)).alias("n"))
     known = stored_words(table).filter(F.col("Word") != "").select(
