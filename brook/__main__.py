@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> None:
     count = jobs.add_parser("word-count", help="batch word count of a corpus folder to CSV")
     count.add_argument("--corpus", required=True)
     count.add_argument("--output", required=True)
-    count.add_argument("--variant", default="all", choices=["all", "long", "prefix", "frequent_total"])
+    count.add_argument("--variant", default="all",
+                       choices=["all", "long", "prefix", "frequent_total"])
     count.add_argument("--parameter", default=None)
 
     running = jobs.add_parser("streaming-word-count", help="running word count, topic to changelog")

@@ -298,7 +298,8 @@ def silver_candidates(records: DataFrame) -> DataFrame:
     ``offset`` break ties.
     """
     base = records.select("partition", "offset", F.col("timestamp").alias("record_ts"), "value")
-    parsed = parse_readings(base, TELEMETRY_SCHEMA_DOUBLE, keep=["partition", "offset", "record_ts"])
+    parsed = parse_readings(base, TELEMETRY_SCHEMA_DOUBLE,
+                            keep=["partition", "offset", "record_ts"])
     nulls = sum(F.col(n).isNull().cast("int") for n in FIELD_NAMES)
     factor = F.when(F.col("units") == "miles", F.lit(MILES_TO_KM)).otherwise(F.lit(1.0))
     return (
@@ -501,7 +502,8 @@ def delivery_delays(records: DataFrame) -> DataFrame:
 def delivery_delay_stats(records: DataFrame) -> DataFrame:
     """Delivery delay percentiles (nearest rank) and maximum per hour of event time."""
     delays = stage(delivery_delays(records), "delivery_delays")
-    q = nearest_rank_quantiles(delays, ["hour"], "delay_s", {"p50_delay_s": 0.5, "p99_delay_s": 0.99},
+    q = nearest_rank_quantiles(delays, ["hour"], "delay_s",
+                               {"p50_delay_s": 0.5, "p99_delay_s": 0.99},
                                bin_width=0.001)
     stats = delays.groupBy("hour").agg(F.count(F.lit(1)).alias("records"),
                                        F.max("delay_s").alias("max_delay_s"))
