@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from brook.plans.messages import message_words, new_words
 from brook.plans.words import corpus_tokens, word_counts
 from brook.session import run_folder, stage
-from brook.sources.files import scan_csv, write_csv
+from brook.sources.files import csv_writer, scan_csv, write_csv
 from brook.sources.tables import read_table, stream_table
 from brook.streaming.merge import merge_into_partitions
 from brook.streaming.run import append_files, await_all, print_batches
@@ -227,11 +227,11 @@ def bucket_word_table(table: DataFrame, path: str, buckets: int = 64) -> None:
     Rows with a NULL Word are left out; ``bucket=<n>`` folders split the Words by hash.
     This is the layout :func:`refresh_word_table` merges into.
     """
-    (
+    rows = (
         table.select("Word", "Count").filter(F.col("Word").isNotNull())
         .withColumn("bucket", _word_bucket(buckets))
-        .write.partitionBy("bucket").option("header", True).csv(path)
     )
+    csv_writer(rows.write.partitionBy("bucket")).csv(path)
 
 
 def refresh_word_table(books: DataFrame, table: str, staging: str, buckets: int = 64) -> None:

@@ -34,13 +34,23 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
-        .option("header", True)
+        csv_writer(out.write.mode("overwrite"))
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .csv(path)
     )
 
 
+def csv_writer(writer):
+    """CSV writer options that keep values as they are: a header, and no trimming of
+    leading or trailing spaces (Spark's CSV writer trims by default). As in any CSV
+    read back with the usual convention, an empty value reads back as NULL."""
+    return (
+        writer.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def stream_lines(spark: SparkSession, source: str, kind: str = "text",
                  host: str = "localhost", port: int = 9090) -> DataFrame:
     """A stream of text lines with one ``value`` column.

@@ -17,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brook.sources.files import csv_writer
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -53,18 +55,21 @@ def merge_into_partitions(
     else:
         # Nothing stored yet: the combined batch is the table. A replay after a failure
         # finds no committed table (no _SUCCESS) and rewrites it.
-        combine(updates).write.mode("overwrite").partitionBy(partition_col).format(fmt) \
-            .option("header", True).save(table)
+        _writer(combine(updates), fmt).partitionBy(partition_col).save(table)
         return
-    merged.write.mode("overwrite").partitionBy(partition_col).format(fmt) \
-        .option("header", True).save(staging)
+    _writer(merged, fmt).partitionBy(partition_col).save(staging)
     (
-        _reader(spark, fmt).load(staging).write.mode("overwrite").format(fmt)
-        .option("header", True).option("partitionOverwriteMode", "dynamic")
+        _writer(_reader(spark, fmt).load(staging), fmt)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col).save(table)
     )
 
 
+def _writer(rows: DataFrame, fmt: str):
+    writer = rows.write.mode("overwrite").format(fmt)
+    return csv_writer(writer) if fmt == "csv" else writer
+
+
 def _reader(spark: SparkSession, fmt: str):
     reader = spark.read.format(fmt)
     return reader.option("header", True) if fmt == "csv" else reader

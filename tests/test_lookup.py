@@ -156,3 +156,23 @@ def test_coverage_keeps_languages_without_tokens(spark):
     got = {r["lang"]: (r["tokens"], r["covered"], r["coverage"])
            for r in lookup.lexicon_coverage(books, table).collect()}
     assert got == {"es": (2, 2, 1.0), "de": (0, 0, None), None: (1, 0, 0.0)}
+
+
+def test_refresh_twice_changes_nothing(spark, scratch):
+    root = root_of(ODD)
+    stored = read_table(spark, root, "word_table")
+    books = read_table(spark, root, "books")
+    table = os.path.join(scratch, "table")
+    lookup.bucket_word_table(stored, table, buckets=8)
+    lookup.refresh_word_table(books, table, os.path.join(scratch, "s1"), buckets=8)
+    once = Counter(tuple(r) for r in spark.read.option("header", True).csv(table)
+                   .select("Word", "Count").collect())
+    lookup.refresh_word_table(books, table, os.path.join(scratch, "s2"), buckets=8)
+    twice = Counter(tuple(r) for r in spark.read.option("header", True).csv(table)
+                    .select("Word", "Count").collect())
+    # Kept rows come back unchanged, spaces included; an empty Count reads back as NULL,
+    # as any CSV value does.
+    want = Counter((w, c if c != "" else None)
+                   for w, c in (tuple(r) for r in lookup.word_table_refresh(stored, books).collect()))
+    assert once == want
+    assert twice == once
