@@ -7,6 +7,7 @@ intermediate results that must survive the loss of an executor.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -51,19 +52,18 @@ def shared_root(spark: SparkSession) -> str:
 
     On a cluster the setting is required: state written to a machine-local folder
     would be lost with the executor that wrote it. Only a local-mode session (tests,
-    a laptop) without the setting gets a fresh temporary folder, recorded back into
-    the session so that every job of the session shares it.
+    a laptop) without the setting gets a fresh temporary folder, kept as the context's
+    checkpoint folder so that every job of the session shares it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor shares"
         )
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -71,6 +71,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/brook/{name}/{uuid.uuid4().hex}"
 
 
+#: Folders that this process staged tables in, and may therefore remove.
+_STAGED: set[str] = set()
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh run folder and read it back.
 
@@ -80,4 +84,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    _STAGED.add(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stage`` returned in this process, once nothing reads them."""
+    for table in tables:
+        spark = table.sparkSession
+        for folder in {name.rpartition("/")[0] for name in table.inputFiles()}:
+            made = next((path for path in _STAGED if folder.endswith(re.sub("^[a-z]+:/*", "/", path))), None)
+            if made:
+                _STAGED.remove(made)
+                path = spark._jvm.org.apache.hadoop.fs.Path(made)
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
