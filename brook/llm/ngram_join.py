@@ -10,7 +10,8 @@ threshold. The join is exact:
    of a prefix shingle are compared.
 3. In each list all members are verified against one pivot, the member in which the fewest
    shingles precede the common one. That takes a number of pairs linear in the list and
-   joins most near copies.
+   joins most near copies. (A pair that the bounds of step 4 reject here, because the two
+   meet at an earlier shingle too, is taken up there again.)
 4. Members of a list that already hang together form one group. Pairs of groups pass size
    and position bounds before they are expanded into member pairs, which are verified in
    turn. No pair that could link two groups is left out.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from brook.llm.components import connected_components
 from brook.llm.kernels import lower_ascii, mix, shingle_sets, text_slices
-from brook.session import discard, stage
+from brook.session import discard, small_side, stage
 
 #: Documents of a batch that a shingle must be in before the batch reports it.
 OFTEN = 8
@@ -117,8 +118,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     runs = F.coalesce(F.ceil(F.col("count") / PIVOT_ROWS), F.lit(1))
     pairs = pairs.join(stage(busy, "ngram-join"), "a", "left").select(
         "a", "b", F.pmod(F.xxhash64("b"), runs).alias("run"))
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stage(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), "ngram-join")
+    needed = stage(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ngram-join")
+    texts = stage(docs.select("doc_id", "text").join(small_side(needed), "doc_id", "left_semi"), "ngram-join")
     heads = pairs.select("a", "run").distinct().join(texts, F.col("a") == F.col("doc_id"))
     partners = pairs.join(texts, F.col("b") == F.col("doc_id"))
     rows = heads.select("a", "run", F.lit(None).cast("long").alias("b"), "text").union(
@@ -143,8 +144,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
                 "b": pa.array([right[k] for k in found], pa.int64()),
             })
 
-    return (rows.repartition("a", "run").sortWithinPartitions("a", "run", F.col("b").asc_nulls_first())
-            .mapInArrow(compare, "a long, b long"))
+    links = stage(
+        rows.repartition("a", "run").sortWithinPartitions("a", "run", F.col("b").asc_nulls_first())
+        .mapInArrow(compare, "a long, b long"), "ngram-join")
+    discard(needed, texts)
+    return links
 
 
 def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -152,39 +156,46 @@ def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
 
 
-def _cross_pairs(lists: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _possible(n: Column, i: Column, m: Column, j: Column, percent: int) -> Column:
+    """Whether sets of n and m shingles can link if their first common one has i and j before it.
+
+    None of those i and j are in the other set, so the common part is at most
+    ``min(n - i, m - j)`` and the union at least ``max(n + j, m + i)``.
+    """
+    return F.least(n - i, m - j) * 100 >= F.greatest(n + j, m + i) * percent
+
+
+def _cross_pairs(postings: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of list members from different components that the bounds do not rule out.
 
-    With i shingles before the common one in x and j in y, none of which the other set
-    has, the common part is at most ``min(|x| - i, |y| - j)`` and the union at least
-    ``max(|x| + j, |y| + i)``. Groups take the loosest bounds of their members.
+    Members of one component form a group. Groups are held against each other with the
+    loosest bounds of their members, then the remaining pairs of groups are expanded.
     """
     members = stage(
-        lists.join(components, F.col("doc_id") == F.col("node"), "left")
+        postings.join(components, F.col("doc_id") == F.col("node"), "left")
         .select("token", "pos", "doc_id", "n", F.coalesce("component", "doc_id").alias("group")),
         "ngram-join",
     )
-    groups = members.groupBy("token", "group").agg(
-        F.max(F.col("n") - F.col("pos")).alias("rest"), F.min("n").alias("n"), F.min("pos").alias("pos"))
-
-    def possible(x: str, y: str, rest_x: Column, rest_y: Column) -> Column:
-        c = lambda side, name: F.col(f"{side}.{name}")
-        union = F.greatest(c(x, "n") + c(y, "pos"), c(y, "n") + c(x, "pos"))
-        return F.least(rest_x, rest_y) * 100 >= union * percent
-
     mixed = members.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
-    groups = stage(groups.join(mixed, "token", "left_semi"), "ngram-join")
-    near = groups.alias("x").join(
-        groups.alias("y"),
-        (F.col("x.token") == F.col("y.token")) & (F.col("x.group") < F.col("y.group"))
-        & possible("x", "y", F.col("x.rest"), F.col("y.rest")),
-    ).select(F.col("x.token").alias("token"), F.col("x.group").alias("gx"), F.col("y.group").alias("gy"))
-    near = stage(near, "ngram-join")
+    groups = stage(
+        members.groupBy("token", "group")
+        .agg(F.max(F.col("n") - F.col("pos")).alias("rest"), F.min("n").alias("n"), F.min("pos").alias("pos"))
+        .join(mixed, "token", "left_semi"),
+        "ngram-join",
+    )
+    x, y = groups.alias("x"), groups.alias("y")
+    least_union = F.greatest(F.col("x.n") + F.col("y.pos"), F.col("y.n") + F.col("x.pos"))
+    near = stage(
+        x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") < F.col("y.group"))
+               & (F.least("x.rest", "y.rest") * 100 >= least_union * percent))
+        .select(F.col("x.token").alias("token"), F.col("x.group").alias("gx"), F.col("y.group").alias("gy")),
+        "ngram-join",
+    )
     x, y = members.alias("x"), members.alias("y")
     return (
         near.join(x, (near.token == F.col("x.token")) & (near.gx == F.col("x.group")))
         .join(y, (near.token == F.col("y.token")) & (near.gy == F.col("y.group"))
-              & possible("x", "y", F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos")))
+              & _possible(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos"), percent))
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .where("a < b").distinct()
     )
@@ -209,17 +220,17 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     classes = stage(filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("first")), "ngram-join")
     first = filled.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     postings = first.select("doc_id", "n", F.posexplode("prefix").alias("pos", "token"))
-    heads = postings.groupBy("token").agg(
-        F.min(F.struct("pos", "n", "doc_id")).alias("pivot"), F.count("*").alias("members")).where("members > 1")
-    lists = stage(postings.join(stage(heads, "ngram-join"), "token"), "ngram-join")
+    shared = stage(postings.groupBy("token").count().where("count > 1").select("token"), "ngram-join")
+    postings = stage(postings.join(small_side(shared), "token", "left_semi"), "ngram-join")
+    heads = stage(postings.groupBy("token").agg(F.min(F.struct("pos", "n", "doc_id")).alias("pivot")), "ngram-join")
     stars = (
-        lists.where(F.col("doc_id") != F.col("pivot.doc_id"))
-        .where(F.least("n", "pivot.n") * 100 >= F.greatest("n", "pivot.n") * percent)
+        postings.join(heads, "token").where(F.col("doc_id") != F.col("pivot.doc_id"))
+        .where(_possible(F.col("n"), F.col("pos"), F.col("pivot.n"), F.col("pivot.pos"), percent))
         .select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     )
     stars = stage(stars, "ngram-join")
-    links = stage(_verified(stars, docs, words, percent), "ngram-join")
-    cross = _cross_pairs(lists, connected_components(links), percent)
+    links = _verified(stars, docs, words, percent)
+    cross = _cross_pairs(postings, connected_components(links), percent)
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     cross = stage(cross.join(tested, ["a", "b"], "left_anti"), "ngram-join")
     more = _verified(cross, docs, words, percent)
