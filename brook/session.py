@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def recommended_conf(shuffle_partitions: int | None = None,
@@ -98,3 +99,12 @@ def discard(*tables: DataFrame) -> None:
                 _STAGED.remove(made)
                 path = spark._jvm.org.apache.hadoop.fs.Path(made)
                 path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def small_side(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """Mark one side of a join for broadcast if it has at most ``most_rows`` rows.
+
+    Meant for stored tables of a few numbers a row, whose count is cheap and whose size the
+    limit bounds. A larger table comes back unmarked and is joined by a shuffle.
+    """
+    return F.broadcast(table) if table.count() <= most_rows else table
