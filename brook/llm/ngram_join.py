@@ -16,7 +16,8 @@ threshold. The join is exact:
    and position bounds before they are expanded into member pairs, which are verified in
    turn. No pair that could link two groups is left out.
 
-Verification compares the full sets, rebuilt from the texts.
+Verification first compares a bitmap of each set, which bounds what two sets can share, and
+then the full sets, rebuilt from the texts.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ from brook.session import discard, small_side, stage
 
 #: Documents of a batch that a shingle must be in before the batch reports it.
 OFTEN = 8
-#: A shingle is common if it makes up this fraction of all shingles, so there are at most
-#: that many common ones, and their broadcast stays under 16 MB.
-COMMON = 2.0 ** -20
+#: A shingle is common if it makes up this fraction of all shingles. So at most 2**22 are,
+#: and their broadcast stays under 64 MB.
+COMMON = 2.0 ** -22
 #: Members that one task compares with a pivot.
 PIVOT_ROWS = 1000
 
@@ -73,21 +74,58 @@ def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     return shingles[order], rows["seen"].to_numpy(np.int64)[order]
 
 
+def _parity_bits(hashes: np.ndarray) -> bytes:
+    """A bit for each of 2 to 4 times as many slots as hashes: whether an odd number fall in it."""
+    slots = 1 << max(6, (2 * len(hashes) - 1).bit_length())
+    counts = np.bincount((hashes & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
+
+
+def _most_common(x: bytes, n: int, y: bytes, m: int) -> int:
+    """Bound on the common elements of sets of n and m, from their parity bits.
+
+    Every differing bit takes an element that only one of the sets has. Bits of the larger
+    set are folded until both use the same slots.
+    """
+    if len(x) < len(y):
+        x, y = y, x
+    wide, slots = int.from_bytes(x, "little"), 8 * len(x)
+    while slots > 8 * len(y):
+        slots //= 2
+        wide = (wide >> slots) ^ (wide & ((1 << slots) - 1))
+    return (n + m - (wide ^ int.from_bytes(y, "little")).bit_count()) // 2
+
+
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose parity bits leave room for a link; no linked pair is lost."""
+    side = lambda name: sets.select(
+        F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(k).to_pylist() for k in ("n_a", "bits_a", "n_b", "bits_b")))
+            room = [100 * c >= percent * (n + m - c) for n, x, m, y in rows for c in [_most_common(x, n, y, m)]]
+            yield batch.select(["b", "a"]).filter(pa.array(room, pa.bool_()))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(keep, "b long, a long").select("a", "b").distinct()
+
+
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document its set's size, a 128-bit key of the set and its prefix in global order."""
+    """Per document its set's size, a 128-bit key of the set, its parity bits and its prefix."""
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = lower_ascii()
         shingles, seen = common.value
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, bits, prefixes = [], [], [], []
             for part in text_slices(batch.column(1)):
                 for found in shingle_sets(part, words, values):
                     n = len(found)
                     take = n - -(-percent * n // 100) + 1 if n else 0
                     spread = mix(found)
                     keys.append((int(spread.sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(mix(spread)))))
+                    bits.append(_parity_bits(spread))
                     if n and len(shingles):
                         at = np.minimum(np.searchsorted(shingles, found), len(shingles) - 1)
                         often = np.where(shingles[at] == found, seen[at], 0)
@@ -100,12 +138,13 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 "n": pa.array(sizes, pa.int64()),
                 "k1": pa.array(np.array([k for k, _ in keys], np.uint64).view(np.int64)),
                 "k2": pa.array(np.array([k for _, k in keys], np.uint64).view(np.int64)),
+                "bits": pa.array(bits, pa.binary()),
                 "prefix": pa.ListArray.from_arrays(
                     pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes or [np.zeros(0, np.int64)]))),
             })
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        describe, "doc_id long, n long, k1 long, k2 long, prefix array<long>")
+        describe, "doc_id long, n long, k1 long, k2 long, bits binary, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -229,10 +268,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         .select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     )
     stars = stage(stars, "ngram-join")
-    links = _verified(stars, docs, words, percent)
+    links = _verified(stage(_near(stars, first, percent), "ngram-join"), docs, words, percent)
     cross = _cross_pairs(postings, connected_components(links), percent)
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    cross = stage(cross.join(tested, ["a", "b"], "left_anti"), "ngram-join")
+    cross = stage(_near(cross.join(tested, ["a", "b"], "left_anti"), first, percent), "ngram-join")
     more = _verified(cross, docs, words, percent)
     same_id = filled.join(classes, ["k1", "k2"]).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     components = connected_components(links.union(more).union(same_id))
