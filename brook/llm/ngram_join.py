@@ -34,9 +34,9 @@ from brook.llm.kernels import lower_ascii, mix, shingle_sets, text_slices
 from brook.session import discard, small_side, stage
 
 #: Documents of a batch that a shingle must be in before the batch reports it.
-OFTEN = 8
-#: A shingle is common if it makes up this fraction of all shingles. So at most 2**22 are,
-#: and their broadcast stays under 64 MB.
+OFTEN = 4
+#: Of the reported shingles, those that make up at least this fraction of all shingles are
+#: kept if there are too many. So at most 2**22 are, and their broadcast stays under 64 MB.
 COMMON = 2.0 ** -22
 #: Members that one task compares with a pivot.
 PIVOT_ROWS = 1000
@@ -67,7 +67,10 @@ def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
         "common-shingles",
     )
     total = counts.agg(F.sum("total")).first()[0] or 0
-    rows = counts.where(F.col("seen") >= max(OFTEN, total * COMMON)).select("shingle", "seen").toPandas()
+    reported = counts.where("seen > 0").select("shingle", "seen")
+    if reported.count() * COMMON > 1:
+        reported = reported.where(F.col("seen") >= total * COMMON)
+    rows = reported.toPandas()
     discard(counts)
     shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
@@ -227,12 +230,15 @@ def _cross_pairs(postings: DataFrame, components: DataFrame, percent: int) -> Da
     near = stage(
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") < F.col("y.group"))
                & (F.least("x.rest", "y.rest") * 100 >= least_union * percent))
-        .select(F.col("x.token").alias("token"), F.col("x.group").alias("gx"), F.col("y.group").alias("gy")),
+        .select(F.col("x.token").alias("token"), F.col("x.group").alias("gx"), F.col("y.group").alias("gy"),
+                F.col("y.rest").alias("rest"), F.col("y.n").alias("n"), F.col("y.pos").alias("pos")),
         "ngram-join",
     )
     x, y = members.alias("x"), members.alias("y")
     return (
-        near.join(x, (near.token == F.col("x.token")) & (near.gx == F.col("x.group")))
+        near.join(x, (near.token == F.col("x.token")) & (near.gx == F.col("x.group"))
+                  & (F.least(F.col("x.n") - F.col("x.pos"), near.rest) * 100
+                     >= F.greatest(F.col("x.n") + near.pos, near.n + F.col("x.pos")) * percent))
         .join(y, (near.token == F.col("y.token")) & (near.gy == F.col("y.group"))
               & _possible(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos"), percent))
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
