@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brook.llm.kernels import Slice, find_words, lower_ascii, text_slices
+from brook.llm.kernels import Slice, find_words, lower_ascii, span_hashes, text_slices
 from brook.session import small_side, stage
 
-#: Slots that words are hashed into, each with one weight a category.
-SLOTS = 1 << 18
+#: Slots that features are hashed into, each with one weight a category.
+SLOTS = 1 << 20
+#: Bytes that a word's beginnings have.
+BEGINNINGS = (5, 6, 7)
 #: Labelled documents that the chain is fitted on, at most.
 TRAINING_DOCUMENTS = 10_000
 FOLDS = 5
@@ -34,10 +36,23 @@ NO_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 
 def _slots(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Text and slot of every distinct word of each text, by text."""
-    words = find_words(part, lower_ascii(), NO_LETTERS)
+    """Text and slot of every feature of each text, by text.
+
+    Features are the distinct words, the beginnings of longer ones, which inflected and
+    compound words share, and all of these that a text has more than once.
+    """
+    values = lower_ascii()
+    words = find_words(part, values, NO_LETTERS)
     text = np.repeat(np.arange(len(part.at) - 1), np.diff(words.first))
-    pairs = np.unique(text * SLOTS + (words.hash & np.uint64(SLOTS - 1)).astype(np.int64))
+    longer = [np.flatnonzero(words.end - words.start > size) for size in BEGINNINGS]
+    start = np.concatenate([words.start[at] for at in longer])
+    end = np.concatenate([words.start[at] + size for at, size in zip(longer, BEGINNINGS)])
+    hashes = np.concatenate([words.hash, span_hashes(part.data, start, end, values)])
+    slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+    pairs, seen = np.unique(np.concatenate([text, *(text[at] for at in longer)]) * SLOTS + slot, return_counts=True)
+    again = pairs[seen > 1]
+    again = again // SLOTS * SLOTS + (again * 5 + 3) % SLOTS
+    pairs = np.unique(np.concatenate([pairs, again]))
     return pairs // SLOTS, pairs % SLOTS
 
 
