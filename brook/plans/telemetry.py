@@ -11,7 +11,7 @@ a 10-second watermark, so each window is appended once, when it closes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +37,18 @@ def parse_readings(records: DataFrame, schema: T.StructType = TELEMETRY_SCHEMA,
                    keep: list[str] | None = None) -> DataFrame:
     """The ``keep`` record columns plus every schema field parsed from the value."""
     keep = keep or []
-    data = F.from_json(decode_utf8(F.col("value")), schema, {"mode": "PERMISSIVE"})
-    return records.select(*keep, data.alias("_d")).select(*keep, "_d.*")
+    return records.select(*keep, parsed_object(schema).alias("_d")).select(*keep, "_d.*")
+
+
+def parsed_object(schema: T.StructType = TELEMETRY_SCHEMA) -> Column:
+    """The value as a struct, or NULL if it is anything but one complete JSON object.
+
+    The value is parsed as a field of an object around it, since the parser ignores what
+    follows a complete top-level object. A field of another type is NULL by itself.
+    """
+    around = F.concat(F.lit('{"r":'), decode_utf8(F.col("value")), F.lit("}"))
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(around, T.StructType([T.StructField("r", schema)]), strict)["r"]
 
 
 def bronze_rows(records: DataFrame, schema: T.StructType = TELEMETRY_SCHEMA) -> DataFrame:
@@ -183,8 +193,7 @@ def readings_json(readings: DataFrame) -> DataFrame:
 
 def json_objects(records: DataFrame) -> DataFrame:
     """Records whose value parses as one JSON object."""
-    variant = F.try_parse_json(decode_utf8(F.col("value")))
-    return records.filter(F.schema_of_variant(variant).startswith("OBJECT"))
+    return records.filter(parsed_object().isNotNull())
 
 
 def publish_telemetry(records: DataFrame) -> DataFrame:
@@ -409,14 +418,14 @@ def late_arrivals(arrivals: DataFrame, seen_before: int | None = None, width_sec
     the (small) bucket table, and only rows inside one bucket are ordered together.
     """
     bucket = F.floor(F.unix_micros("arrival") / (bucket_seconds * 1_000_000))
-    rows = arrivals.withColumn("bucket", bucket)
+    rows = arrivals.withColumn("bucket", bucket).withColumn("ts", F.col("ts").cast("long"))
     bucket_max = rows.groupBy("bucket").agg(F.max("ts").alias("bmax"))
     earlier_buckets = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = bucket_max.select("bucket", F.max("bmax").over(earlier_buckets).alias("carry"))
     earlier_rows = Window.partitionBy("bucket").orderBy("arrival", "partition", "offset") \
         .rowsBetween(Window.unboundedPreceding, -1)
     seen = rows.withColumn("inside", F.max("ts").over(earlier_rows)).join(carry, "bucket")
-    before = F.lit(seen_before).cast("int")
+    before = F.lit(seen_before).cast("long")
     top = F.greatest(F.col("inside"), F.col("carry"), before)
     marked = seen.withColumn("wm", top - delay_seconds).filter(F.col("wm").isNotNull())
     window_start = F.col("ts") - F.pmod(F.col("ts"), F.lit(width_seconds))

@@ -10,14 +10,19 @@ def scan_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under ``path`` whole, one row per file: ``path``, ``text``.
 
     Files are read as bytes and decoded as UTF-8 (invalid sequences become U+FFFD).
-    Spark's file scans make no split for a zero-byte file, so such a file gives no row
-    here; a table that already holds one row per file (with an empty text for an
-    empty file) counts it as one empty token.
+    Spark's file scans make no split for a zero-byte file; those are added from the list
+    of files, with an empty text.
     """
     files = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     )
-    return files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
+    names = spark.createDataFrame([(name,) for name in files.inputFiles()], "name string").select(
+        F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B"))).alias("path"))
+    same = lambda column: F.regexp_replace(column, "^file:/*", "file:/")
+    scanned = files.select(same("path").alias("path"))
+    empty = names.withColumn("path", same("path")).join(scanned, "path", "left_anti")
+    return files.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("text")).union(
+        empty.select("path", F.lit("").alias("text")))
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Topics: replayable key/value record logs.
 
 Two backends share one record layout (``topic, partition, offset, timestamp,
-timestamp_type, key, value``, the columns of Spark's Kafka source):
+timestamp_type, key, value``):
 
 * ``kafka``   - a broker, through Spark's Kafka source and sink (needs the Kafka
   connector on the classpath; not exercised here).
@@ -23,15 +23,18 @@ from brook.sources.tables import stream_path
 OFFSET_STRIDE = 10 ** 12
 
 
+def kafka_records(source: DataFrame) -> DataFrame:
+    """Records of Spark's Kafka source under the topic record columns."""
+    return source.withColumnRenamed("timestampType", "timestamp_type").select(*TOPIC_SCHEMA.fieldNames())
+
+
 def read_topic(spark: SparkSession, location: str, backend: str = "parquet",
                servers: str | None = None) -> DataFrame:
     """All records of a topic as a batch DataFrame."""
     if backend == "kafka":
-        return (
+        return kafka_records(
             spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("subscribe", location).option("startingOffsets", "earliest").load()
-            .select(*TOPIC_SCHEMA.fieldNames())
-        )
+            .option("subscribe", location).option("startingOffsets", "earliest").load())
     return spark.read.schema(TOPIC_SCHEMA).parquet(location).select(*TOPIC_SCHEMA.fieldNames())
 
 
@@ -51,12 +54,12 @@ def stream_topic(
     earliest file; use ``latest`` only with Kafka.
     """
     if backend == "kafka":
-        return (
+        return kafka_records(
             spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
             .option("subscribe", location).option("startingOffsets", starting)
-            .option("failOnDataLoss", str(fail_on_data_loss).lower()).load()
-            .select(*TOPIC_SCHEMA.fieldNames())
-        )
+            .option("failOnDataLoss", str(fail_on_data_loss).lower()).load())
+    if starting != "earliest":
+        raise ValueError("a Parquet topic is replayed from its earliest record only")
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -12,7 +12,8 @@ same combine step feeds ``MERGE INTO`` instead.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,23 @@ from pyspark.sql import functions as F
 from brook.sources.files import csv_writer
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def _files(spark: SparkSession, path: str) -> Iterator[str]:
+    """Files below a folder, by their place in it; none if the folder is missing."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        top = fs.getFileStatus(hpath).getPath().toString()
+        found = fs.listFiles(hpath, True)
+        while found.hasNext():
+            yield found.next().getPath().toString().removeprefix(top).lstrip("/")
+
+
+def _holds_table(spark: SparkSession, path: str, partition_col: str) -> bool:
+    """Whether data files are stored at ``path``; they must be laid out by the partition column."""
+    data = next((f for f in _files(spark, path) if not re.search(r"(^|/)[_.]", f)), None)
+    if data and not data.startswith(f"{partition_col}="):
+        raise ValueError(f"the table at {path} is not partitioned by {partition_col}: {data}")
+    return data is not None
 
 
 def merge_into_partitions(
@@ -40,11 +53,15 @@ def merge_into_partitions(
     ``combine`` receives the union of stored and updated rows of the touched partitions
     (with a ``_incoming`` flag, 0 for stored rows and 1 for updates) and returns the
     rows to keep, without the flag. ``staging`` must be a fresh folder per batch id.
-    ``fmt`` is ``parquet`` or ``csv`` (written with a header).
+    ``fmt`` is ``parquet`` or ``csv`` (written with a header). A table with data files in
+    another layout is refused rather than overwritten.
     """
     spark = updates.sparkSession
     updates = updates.withColumn("_incoming", F.lit(1))
-    if _exists(spark, table):
+    if "_SUCCESS" in _files(spark, staging):
+        # An earlier run of this batch staged its result; the swap may have been cut short.
+        merged = None
+    elif _holds_table(spark, table, partition_col):
         touched = updates.select(partition_col).distinct()
         stored = (
             _reader(spark, fmt).load(table)
@@ -53,11 +70,13 @@ def merge_into_partitions(
         )
         merged = combine(stored.unionByName(updates))
     else:
-        # Nothing stored yet: the combined batch is the table. A replay after a failure
-        # finds no committed table (no _SUCCESS) and rewrites it.
+        # No row is stored yet: the combined batch is the table.
         _writer(combine(updates), fmt).partitionBy(partition_col).save(table)
         return
-    _writer(merged, fmt).partitionBy(partition_col).save(staging)
+    if merged is not None:
+        _writer(merged, fmt).partitionBy(partition_col).save(staging)
+    if not _holds_table(spark, staging, partition_col):
+        return
     (
         _writer(_reader(spark, fmt).load(staging), fmt)
         .option("partitionOverwriteMode", "dynamic")
@@ -72,7 +91,7 @@ def _writer(rows: DataFrame, fmt: str):
 
 def _reader(spark: SparkSession, fmt: str):
     reader = spark.read.format(fmt)
-    return reader.option("header", True) if fmt == "csv" else reader
+    return reader.option("header", True).option("multiLine", True) if fmt == "csv" else reader
 
 
 def keep_first(keys: Sequence[str], order: Sequence[F.Column]) -> Callable[[DataFrame], DataFrame]:

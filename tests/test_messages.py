@@ -76,21 +76,20 @@ def test_changelog_batch_by_batch(spark, scratch):
     source = os.path.join(scratch, "topic")
     changelog = os.path.join(scratch, "changelog")
     checkpoint = os.path.join(scratch, "ck")
-    first = "hola estos son los eventos que van a ser contados por el programa de kafka "
-    second = "El programa utiliza el api de kafka streams"
+    first = "gulls follow the ferry to the pier "
+    second = "The ferry waits and the gulls wait the tide"
     _stage(spark, source, "p=0", [first], 0)
     await_all([messages.run_streaming_word_count(spark, source, changelog, checkpoint)])
     batch0 = {r["word"]: r["count"] for r in messages.decode_counts(
         read_topic(spark, changelog)).collect()}
-    assert batch0 == {w: 1 for w in first.split()}
+    assert batch0 == {"gulls": 1, "follow": 1, "the": 2, "ferry": 1, "to": 1, "pier": 1}
     _stage(spark, source, "p=1", [second], 1)
     await_all([messages.run_streaming_word_count(spark, source, changelog, checkpoint)])
     topic = spark.read.parquet(changelog)
     latest_batch = topic.agg(F.max("batch")).first()[0]
     batch1 = {r["word"]: r["count"] for r in messages.decode_counts(
         topic.filter(F.col("batch") == latest_batch)).collect()}
-    assert batch1 == {"el": 3, "programa": 2, "de": 2, "kafka": 2, "utiliza": 1, "api": 1,
-                      "streams": 1}
+    assert batch1 == {"the": 5, "ferry": 2, "waits": 1, "and": 1, "gulls": 2, "wait": 1, "tide": 1}
 
 
 def test_restart_resumes_counts(spark, scratch):

@@ -28,7 +28,7 @@ def lines_of(spark, appends):
 
 
 @pytest.mark.parametrize("appends,want", [
-    (["kafka\nstream\nevents\nconnect\ntopicskafka"], ["kafka", "stream", "events", "connect"]),
+    (["oak\nelm\nash and birch\nyew\nhol"], ["oak", "elm", "ash and birch", "yew"]),
     (["a\r", "\nb\n"], ["a", "b"]),
     (["a\r", "", "\nb\n"], ["a", "b"]),
     (["a\r", "b\n"], ["a", "b"]),

@@ -60,19 +60,26 @@ def test_bad_messages_keep_a_row(spark):
 
 
 def test_sample_readings_as_batch(spark):
-    # Three readings made up for the test, one satellite polled once a second.
-    samples = [
-        {"name": "iss", "id": 25544, "altitude": 433.83561822897, "timestamp": 1714032708},
-        {"name": "iss", "id": 25544, "altitude": 433.84567260742, "timestamp": 1714032709},
-        {"name": "iss", "id": 25544, "altitude": 433.86569213867, "timestamp": 1714032710},
-    ]
+    # Readings of a satellite made up for the test.
+    midnight = 1777593600
+    samples = [{"name": "tern", "id": 71, "altitude": altitude, "timestamp": midnight + second}
+               for second, altitude in ((3, 512.25), (4, 512.75), (6, 513.5))]
     bronze = telemetry.bronze_rows(records_of(spark, [json.dumps(s) for s in samples]))
     got = [tuple(r) for r in telemetry.altitude_windows(bronze).orderBy("start").collect()]
     assert [(r[0].isoformat(), r[1].isoformat()) for r in got] == [
-        ("2024-04-25T08:11:45", "2024-04-25T08:11:50"),
-        ("2024-04-25T08:11:50", "2024-04-25T08:11:55")]
-    assert math.isclose(got[0][2], 433.8456726074219, rel_tol=1e-7)
-    assert math.isclose(got[0][3], 433.83563232421875, rel_tol=1e-7)
+        ("2026-05-01T00:00:00", "2026-05-01T00:00:05"),
+        ("2026-05-01T00:00:05", "2026-05-01T00:00:10")]
+    assert [tuple(r[2:4]) for r in got] == [(512.75, 512.25), (513.5, 513.5)]
+
+
+def test_only_whole_json_objects_are_readings(spark):
+    # Values made up for the test, each broken in another way.
+    broken = ["{'name':'x'}", '{"name":"x"} junk', '{"name":"x"}{"name":"y"}', '[{"name":"x"}]', "7"]
+    records = records_of(spark, broken)
+    assert telemetry.json_objects(records).count() == 0
+    assert all(all(v is None for v in r) for r in telemetry.bronze_rows(records).collect())
+    odd = records_of(spark, ['{"name":"x","altitude":"NaN"}', '{"name":"x","altitude":"Infinity"}'])
+    assert [(r["name"], r["altitude"]) for r in telemetry.bronze_rows(odd).collect()] == [("x", None)] * 2
 
 
 def test_publish_round_trip(spark):

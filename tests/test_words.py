@@ -117,6 +117,9 @@ def test_word_count_job_writes_one_csv(spark, scratch):
     back = spark.read.csv(out, header=True)
     assert back.count() == 10
     assert back.first()["Count"] == "2"
-    # Spark's file scans skip a zero-byte file, so it adds no row to the folder's books.
-    open(os.path.join(corpus, "empty.txt"), "w").close()
-    assert words.word_count(scan_corpus(spark, os.path.join(scratch, "corpus"))).count() == 10
+    # A zero-byte file counts as one empty word.
+    blanks = lambda: sum(r["Count"] for r in words.word_count(
+        scan_corpus(spark, os.path.join(scratch, "corpus"))).where("Word = ''").collect())
+    before = blanks()
+    open(os.path.join(corpus, "empty + file.txt"), "w").close()
+    assert blanks() == before + 1
