@@ -115,14 +115,16 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> li
             lists = []
             for part in text_slices(batch.column(0)):
                 text, slot = _slots(part)
-                lists += np.split(slot, np.searchsorted(text, np.arange(1, len(part.at) - 1)))
+                lists += np.split(slot.astype(np.int32), np.searchsorted(text, np.arange(1, len(part.at) - 1)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(lists, pa.list_(pa.int64())), *batch.columns[1:]], ["slots", *categories])
+                [pa.array(lists, pa.list_(pa.int32())), *batch.columns[1:]], ["slots", *categories])
 
     given = texts.select("text", *(F.col(c).cast("double").alias(c) for c in categories))
-    rows = given.mapInArrow(read, "slots array<long>, " + ", ".join(f"`{c}` double" for c in categories)).toPandas()
-    text = np.repeat(np.arange(len(rows)), rows["slots"].map(len).to_numpy(np.int64))
-    slot = np.concatenate([np.zeros(0, np.int64), *rows["slots"]]).astype(np.int64)
+    rows = given.mapInArrow(read, "slots array<int>, " + ", ".join(f"`{c}` double" for c in categories)).toPandas()
+    lists = rows.pop("slots")
+    text = np.repeat(np.arange(len(rows), dtype=np.int32), lists.map(len).to_numpy(np.int64))
+    slot = np.concatenate([np.zeros(0, np.int32), *lists])
+    del lists
     fold = np.random.default_rng(1).integers(0, FOLDS, len(rows))
     earlier, chain = np.zeros((len(rows), 0)), []
     for category in categories:
