@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from brook.functions.text import normalize_word, whitespace_tokens
 from brook.operators.counting import count_by_key, top_k_per_group
+from brook.operators.skew import spread_join
 from brook.plans.words import corpus_tokens, word_counts
 from brook.session import stage
 from brook.sources.tables import read_table
@@ -57,7 +58,7 @@ def tfidf_top_terms(books: DataFrame, k: int = 10) -> DataFrame:
     totals = tf.groupBy("book_id").agg(F.sum("n").alias("total"))
     df = tf.groupBy("Word").agg(F.count(F.lit(1)).alias("df"))
     scored = (
-        tf.join(totals, "book_id").join(df, "Word")
+        spread_join(spread_join(tf, totals, ["book_id"]), df, ["Word"])
         .select(
             "book_id", "Word",
             ((F.col("n") / F.col("total")) * F.log(F.lit(float(n_books)) / F.col("df")))
@@ -160,9 +161,8 @@ def duplicate_books(books: DataFrame) -> DataFrame:
     """Books whose text equals another book's text, with the group's keeper and size.
 
     Texts are grouped by their SHA-256 digest and length, so full texts never travel
-    through a shuffle. The group summary is joined back on the digest; a group of
-    copies holding a large share of the books is a skewed join key, which adaptive
-    execution splits across tasks.
+    through a shuffle. The group summary is joined back on the digest, with the books of
+    one group dealt over several tasks.
     """
     keyed = books.select(
         "book_id", "path",
@@ -173,7 +173,7 @@ def duplicate_books(books: DataFrame) -> DataFrame:
         .agg(F.min("book_id").alias("keeper_id"), F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
-    return keyed.join(groups, ["digest", "len"]).select("book_id", "path", "keeper_id", "copies")
+    return spread_join(keyed, groups, ["digest", "len"]).select("book_id", "path", "keeper_id", "copies")
 
 
 def approx_distinct_words(books: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -199,9 +199,9 @@ def approx_top_words(
         F.expr(f"approx_top_k(Word, {k}, {tracked})").alias("top"),
         F.count(F.lit(1)).alias("n"),
     )
-    candidates = sketch.select(F.explode("top").alias("c"), "n").select(
+    candidates = stage(sketch.select(F.explode("top").alias("c"), "n").select(
         F.col("c.item").alias("Word"), "n"
-    )
+    ), "heavy_hitters")
     counted = count_by_key(tokens.join(F.broadcast(candidates.select("Word")), "Word"), "Word")
     return (
         counted.join(F.broadcast(candidates), "Word")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brook.operators.skew import spread_join
 from brook.plans.messages import message_words, new_words
 from brook.plans.words import corpus_tokens, word_counts
 from brook.session import run_folder, stage
@@ -29,11 +30,12 @@ def answer_requests(requests: DataFrame, table: DataFrame) -> DataFrame:
 
     Works on a stream of requests as well as a batch. Each matching stored row answers
     (so duplicate stored Words answer twice); the planner broadcasts the stored side
-    when its measured size is under the broadcast threshold and shuffles otherwise.
+    when its measured size is under the broadcast threshold. Otherwise both are shuffled,
+    with the requests of one word dealt over several tasks.
     """
-    asked = requests.select(F.col("value").alias("Word"))
+    asked = requests.withColumnRenamed("value", "Word")
     stored = table.select("Word", "Count").filter(F.col("Word").isNotNull())
-    return asked.join(stored, "Word", "inner")
+    return spread_join(asked, stored, ["Word"]).select("Word", "Count")
 
 
 def run_word_lookup(
@@ -55,7 +57,9 @@ def run_word_lookup(
     answers = answer_requests(requests, table)
     started = [append_files(answers, output, checkpoint, available_now=available_now)]
     if console:
-        started.append(print_batches(answer_requests(requests, table), available_now=available_now))
+        started.append(print_batches(
+            answer_requests(requests, table), available_now=available_now,
+            checkpoint=f"{checkpoint}-console"))
     return started
 
 
@@ -86,26 +90,23 @@ def book_word_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_misses(requests: DataFrame, table: DataFrame) -> DataFrame:
     """Requested values no stored Word equals, with how often each was asked."""
-    missed = requests.join(
-        stored_words(table).withColumnRenamed("Word", "value"), "value", "left_anti"
-    )
-    return missed.groupBy("value").agg(F.count(F.lit(1)).alias("requests"))
+    asked = requests.groupBy("value").agg(F.count(F.lit(1)).alias("requests"))
+    return asked.join(stored_words(table).withColumnRenamed("Word", "value"), "value", "left_anti")
 
 
 def lookup_hit_rate(requests: DataFrame, table: DataFrame) -> DataFrame:
     """Per UTC minute of arrival: requests, hits and their ratio.
 
-    Each request counts once however many stored rows it matches, because it is
-    matched against the distinct stored Words.
+    Requests are counted per minute and word before the stored Words are looked up, so a
+    word that is asked for very often costs the join one row a minute.
     """
     known = stored_words(table).select(F.col("Word").alias("value"), F.lit(1).alias("hit"))
     minute = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 60) * 60)
-    flagged = requests.join(known, "value", "left").select(
-        minute.alias("minute"), F.coalesce("hit", F.lit(0)).alias("hit")
-    )
+    asked = requests.groupBy(minute.alias("minute"), "value").agg(F.count(F.lit(1)).alias("n"))
     return (
-        flagged.groupBy("minute")
-        .agg(F.count(F.lit(1)).alias("requests"), F.sum("hit").cast("long").alias("hits"))
+        asked.join(known, "value", "left").groupBy("minute")
+        .agg(F.sum("n").alias("requests"),
+             F.sum(F.when(F.col("hit") == 1, F.col("n")).otherwise(0)).alias("hits"))
         .withColumn("hit_rate", F.col("hits") / F.col("requests"))
     )
 
@@ -124,9 +125,10 @@ def live_count_lookup(
     asked = requests.select(F.col("value").alias("word"), "timestamp")
     wanted = asked.select("word").distinct()
     occurrences = stage(
-        message_words(records, ["timestamp"])
-        .join(wanted, "word", "left_semi")
-        .groupBy("word", "timestamp").agg(F.count(F.lit(1)).alias("n")),
+        spread_join(
+            message_words(records, ["timestamp"])
+            .groupBy("word", "timestamp").agg(F.count(F.lit(1)).alias("n")),
+            wanted, ["word"], "left_semi"),
         "word_occurrences",
     )
     bucket = F.floor(F.unix_micros("timestamp") / (bucket_seconds * 1_000_000))
@@ -210,8 +212,8 @@ def word_table_refresh(table: DataFrame, books: DataFrame) -> DataFrame:
     Recounted Words get the single fresh row; other stored rows with a non-NULL Word
     stay unchanged, duplicates included; rows with a NULL Word are dropped.
     """
-    fresh = word_counts(books).filter(F.col("Word") != "").select(
-        "Word", F.col("Count").cast("string").alias("Count"))
+    fresh = stage(word_counts(books).filter(F.col("Word") != "").select(
+        "Word", F.col("Count").cast("string").alias("Count")), "fresh_counts")
     kept = table.select("Word", "Count").filter(F.col("Word").isNotNull()).join(
         fresh.select("Word"), "Word", "left_anti")
     return fresh.unionByName(kept)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from brook.functions.codec import encode_utf8
 from brook.functions.text import decode_utf8
 from brook.operators.ordered import prefix_sum, with_previous
+from brook.operators.skew import spread_join
 from brook.sources.tables import read_table
 from brook.sources.tail import register
 from brook.sources.topics import publish, stream_topic
@@ -43,13 +44,13 @@ def complete_lines(appends: DataFrame, appends_per_bucket: int = 1024) -> DataFr
     waiting = (F.col("seq") == F.col("last_seq")) & body.endswith("\r")
     pieces = F.when(waiting, F.slice(split, 1, F.size(split) - 1)).otherwise(split)
     per_append = (
-        prev.join(last, "path")
+        spread_join(prev, last, ["path"])
         .select("path", "seq", pieces.alias("pieces"))
         .withColumn("ends", F.size("pieces") - 1)
     )
     numbered = prefix_sum(per_append, ["path"], "seq", bucket, "ends", "before")
     totals = per_append.groupBy("path").agg(F.sum("ends").alias("total"))
-    parts = numbered.join(totals, "path").select(
+    parts = spread_join(numbered, totals, ["path"]).select(
         "path", "seq", "before", "total", F.posexplode("pieces").alias("i", "text"))
     complete = parts.withColumn("line_no", F.col("before") + F.col("i") + 1).filter(
         F.col("line_no") <= F.col("total"))
