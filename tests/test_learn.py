@@ -74,15 +74,21 @@ def test_lda_mixtures(spark):
         assert r["mixture"][r["topic"]] == max(r["mixture"]) and len(r["top_words"]) == 10
 
 
-def test_embeddings_cover_frequent_words(spark):
+def test_embeddings_cover_every_word(spark):
     root = root_of("0.01")
     vectors = learn.word_embeddings_query(spark, root)
-    counts = words.word_counts(read_table(spark, root, "books")).filter(
-        (F.col("Count") >= 5) & (F.col("Word") != ""))
+    counts = words.word_counts(read_table(spark, root, "books")).filter(F.col("Word") != "")
     assert vectors.count() == counts.count()
     assert vectors.select(F.size("vector")).distinct().collect()[0][0] == 50
 
 
+def test_words_in_like_contexts_have_like_vectors(spark):
+    texts = [f"the {pet} eats food at home" for pet in ("cat", "dog")] + ["red sky over cold dark sea", "alone"]
+    books = spark.createDataFrame([(t.split(),) for t in texts], "words array<string>")
+    vectors = {r["Word"]: r["vector"] for r in learn.embed_words(books, reach=2).collect()}
+    assert vectors["cat"] == vectors["dog"] != vectors["sky"] and set(vectors["alone"]) == {0.0}
+
+
 def test_kmeans_counts_every_position(spark):
     root = root_of("0.01")
     silver = silver_readings(read_table(spark, root, "telemetry_records")).na.drop(
