@@ -28,7 +28,7 @@ def _wait(queries: list) -> None:
     await_all(queries)
 
 
-def main(argv: list[str] | None = None) -> None:
+def parse_arguments(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="brook")
     jobs = parser.add_subparsers(dest="job", required=True)
 
@@ -75,10 +75,27 @@ def main(argv: list[str] | None = None) -> None:
     sink.add_argument("--output", required=True)
     sink.add_argument("--checkpoint", required=True)
 
+    publish = jobs.add_parser("publish-telemetry", help="readings in JSON files to a topic")
+    publish.add_argument("--readings", required=True, help="folder of files with one JSON object a line")
+    publish.add_argument("--topic", required=True)
+    publish.add_argument("--batch", type=int, required=True,
+                         help="number of this batch; in a Parquet topic it replaces one of the same number")
+
+    for sub in (running, bronze, source, sink, publish):
+        sub.add_argument("--backend", default="parquet", choices=["parquet", "kafka"])
+        sub.add_argument("--servers", help="Kafka bootstrap servers; topics are then given by name")
+
     for sub in (running, lookup, bronze, gold, source, sink):
         sub.add_argument("--once", action="store_true", help="process what is available, then stop")
 
     args = parser.parse_args(argv)
+    if getattr(args, "backend", None) == "kafka" and not args.servers:
+        parser.error("--backend kafka needs --servers")
+    return args
+
+
+def main(argv: list[str] | None = None) -> None:
+    args = parse_arguments(argv)
     spark = _session(args.job)
     once = getattr(args, "once", True)
 
@@ -90,7 +107,8 @@ def main(argv: list[str] | None = None) -> None:
         from brook.plans.messages import run_streaming_word_count
 
         _wait([run_streaming_word_count(spark, args.source, args.changelog, args.checkpoint,
-                                        args.tokenizer, args.once_per_record, available_now=once)])
+                                        args.tokenizer, args.once_per_record, args.backend, args.servers,
+                                        available_now=once)])
     elif args.job == "word-lookup":
         from brook.plans.lookup import run_word_lookup
         from brook.sources.files import stream_lines
@@ -106,7 +124,8 @@ def main(argv: list[str] | None = None) -> None:
         from brook.plans.telemetry import run_bronze_ingest
 
         _wait(run_bronze_ingest(spark, args.source, args.checkpoint, table=args.table,
-                                fmt=args.format, starting=args.starting, available_now=once))
+                                fmt=args.format, starting=args.starting, backend=args.backend,
+                                servers=args.servers, available_now=once))
     elif args.job == "gold":
         from brook.plans.telemetry import run_gold_altitude
         from brook.sources.tables import stream_lake_table
@@ -117,12 +136,19 @@ def main(argv: list[str] | None = None) -> None:
         from brook.plans.relay import run_file_source
 
         _wait([run_file_source(spark, args.folder, args.topic, args.checkpoint,
-                               available_now=once)])
+                               args.backend, args.servers, available_now=once)])
     elif args.job == "relay-sink":
         from brook.plans.relay import run_topic_sink
 
         _wait([run_topic_sink(spark, args.topic, args.output, args.checkpoint,
-                              available_now=once)])
+                              args.backend, args.servers, available_now=once)])
+    elif args.job == "publish-telemetry":
+        from brook.functions.schemas import TELEMETRY_SCHEMA
+        from brook.plans.telemetry import run_publish_telemetry
+
+        readings = spark.read.schema(TELEMETRY_SCHEMA).json(args.readings)
+        run_publish_telemetry(readings, args.topic, args.topic.rstrip("/").rpartition("/")[2],
+                              args.backend, args.servers, args.batch)
 
 
 if __name__ == "__main__":

@@ -73,7 +73,8 @@ def incremental_word_count(spark: SparkSession, root: str, runs: int = 3) -> Dat
     """Count the books in ``runs`` arrivals cut by modified time, then read the totals.
 
     The cut points split the modified-time range evenly; each run sees every book
-    modified up to its cut point, already-counted ones included, as a rerun would.
+    modified up to its cut point, already-counted ones included, as a rerun would. Books
+    without a modified time belong to the first arrival.
     """
     state = run_folder(spark, "incremental_word_count")
     books = read_table(spark, root, "books")
@@ -84,7 +85,7 @@ def incremental_word_count(spark: SparkSession, root: str, runs: int = 3) -> Dat
     else:
         for i in range(1, runs + 1):
             cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) * i // runs
-            count_new_books(spark, books.filter(micros <= F.lit(cut)), state)
+            count_new_books(spark, books.filter(micros.isNull() | (micros <= F.lit(cut))), state)
     return stored_totals(spark, state)
 
 

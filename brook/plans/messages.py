@@ -269,16 +269,14 @@ def topic_audit(records: DataFrame) -> DataFrame:
     )
     per_record = digests.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("copies"), F.first("kh").alias("kh"), F.first("vh").alias("vh"))
-    stats = per_record.groupBy("topic", "partition").agg(
-        F.sum("copies").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_offsets"),
-        F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-    )
-    resent = (
-        per_record.groupBy("topic", "partition", "kh", "vh").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("topic", "partition").agg(F.sum(F.col("n") - 1).cast("long").alias("resent"))
-    )
-    return stats.join(resent, ["topic", "partition"]).select(
+    per_content = per_record.groupBy("topic", "partition", "kh", "vh").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("n"),
+        F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    stats = per_content.groupBy("topic", "partition").agg(
+        F.sum("copies").alias("rows"), F.sum("n").alias("distinct_offsets"),
+        F.min("lo").alias("min_offset"), F.max("hi").alias("max_offset"),
+        F.sum(F.col("n") - 1).alias("resent"))
+    return stats.select(
         "topic", "partition", "rows", "distinct_offsets", "min_offset", "max_offset",
         (F.col("max_offset") - F.col("min_offset") + 1 - F.col("distinct_offsets"))
         .alias("missing"),

@@ -85,7 +85,8 @@ def run_bronze_ingest(
         queries.append(append_table(bronze_rows(source_stream()), table, checkpoint, fmt,
                                     available_now=available_now))
     if console:
-        queries.append(print_batches(bronze_rows(source_stream()), available_now=available_now))
+        queries.append(print_batches(bronze_rows(source_stream()), available_now=available_now,
+                                     checkpoint=f"{checkpoint}-console"))
     return queries
 
 
@@ -126,7 +127,8 @@ def run_gold_altitude(
         queries = [append_table(gold, table, checkpoint, fmt, available_now=available_now)]
     if console:
         queries.append(print_batches(altitude_windows(bronze, watermark=watermark),
-                                     available_now=available_now))
+                                     available_now=available_now,
+                                     checkpoint=f"{checkpoint}-console"))
     return queries
 
 
@@ -295,7 +297,7 @@ def telemetry_quality_report(records: DataFrame) -> DataFrame:
 
 _SILVER_PAYLOAD = ["name", "latitude", "longitude", "altitude_km", "velocity_kmh", "visibility",
                    "footprint_km", "daynum", "solar_lat", "solar_lon"]
-_SILVER_ORDER = ["_nulls", "record_ts", "partition", "offset"]
+SILVER_ORDER = ["_nulls", "record_ts", "partition", "offset"]
 SILVER_COLUMNS = ["id", "event_time", *_SILVER_PAYLOAD]
 
 
@@ -336,7 +338,7 @@ def silver_readings(records: DataFrame) -> DataFrame:
     over a struct, which aggregates partially instead of ranking groups.
     """
     best = silver_candidates(records).groupBy("id", "event_time").agg(
-        F.min(F.struct(*_SILVER_ORDER, *_SILVER_PAYLOAD)).alias("b"))
+        F.min(F.struct(*SILVER_ORDER, *_SILVER_PAYLOAD)).alias("b"))
     return best.select("id", "event_time", *[F.col(f"b.{c}").alias(c) for c in _SILVER_PAYLOAD])
 
 
@@ -347,7 +349,7 @@ def run_silver(spark: SparkSession, source: str, table: str, folder: str,
     The table is partitioned by UTC day; per (id, event_time) the stored and incoming
     candidates compete under the silver rule, so reruns and late rows update in place.
     """
-    combine = keep_first(["day", "id", "event_time"], [F.col(c) for c in _SILVER_ORDER])
+    combine = keep_first(["day", "id", "event_time"], [F.col(c) for c in SILVER_ORDER])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         candidates = silver_candidates(batch).withColumn("day", _utc_day(F.col("event_time")))
@@ -371,31 +373,27 @@ def telemetry_dedup(records: DataFrame) -> DataFrame:
         decode_utf8(F.col("key")).alias("key"), *BRONZE_COLUMNS)
 
 
-def telemetry_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze landing without re-deliveries, run as a stream merging by message key.
+def run_telemetry_dedup(spark: SparkSession, source: str, bronze: str, checkpoint: str,
+                        available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Stream job: append the first copy of each message to the bronze table at ``bronze``.
 
-    Each micro-batch keeps its smallest (partition, offset) per key and merges it into
-    the landing table, partitioned by a hash bucket of the key, where the smaller of
-    the stored and incoming positions wins; a rerun or a late copy cannot duplicate.
+    The keys seen are kept in the state store. Copies of a message carry the same value, so
+    it does not matter which of those in one micro-batch lands. Messages without a key are
+    left out.
     """
-    folder = run_folder(spark, "telemetry_dedup_stream")
-    table = f"{folder}/bronze"
-    combine = keep_first(["bucket", "key"], [F.col("partition"), F.col("offset")])
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.filter(F.col("key").isNotNull()).groupBy("key").agg(
-            F.min(F.struct("partition", "offset", "value")).alias("f"))
-        rows = firsts.select(
-            F.pmod(F.xxhash64("key"), F.lit(64)).alias("bucket"), "key",
-            F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset"),
-            F.col("f.value").alias("value"))
-        merge_into_partitions(rows, table, "bucket", combine, staging_folder(folder, batch_id))
-
-    stream = stream_topic(spark, table_path(root, "telemetry_records"))
-    await_all([for_each_batch(stream, merge, f"{folder}/checkpoint", "append")])
-    landed = spark.read.parquet(table)
-    return parse_readings(landed, keep=["key"]).select(
+    stream = stream_topic(spark, source, max_files_per_trigger=max_files_per_trigger)
+    once = stream.filter(F.col("key").isNotNull()).select("key", "value").dropDuplicates(["key"])
+    rows = parse_readings(once, keep=["key"]).select(
         decode_utf8(F.col("key")).alias("key"), *BRONZE_COLUMNS)
+    return append_files(rows, bronze, checkpoint, available_now=available_now)
+
+
+def telemetry_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze landing without re-deliveries, run as a stream and read back."""
+    folder = run_folder(spark, "telemetry_dedup_stream")
+    await_all([run_telemetry_dedup(spark, table_path(root, "telemetry_records"), f"{folder}/bronze",
+                                   f"{folder}/checkpoint")])
+    return spark.read.parquet(f"{folder}/bronze")
 
 
 def telemetry_arrivals(records: DataFrame) -> DataFrame:
@@ -409,19 +407,25 @@ def telemetry_arrivals(records: DataFrame) -> DataFrame:
 
 
 def late_arrivals(arrivals: DataFrame, seen_before: int | None = None, width_seconds: int = 5,
-                  delay_seconds: int = 10, bucket_seconds: int = 60) -> DataFrame:
+                  delay_seconds: int = 10) -> DataFrame:
     """Late rows among ``arrivals`` (see :func:`telemetry_arrivals`).
 
     ``seen_before`` is the greatest event second of rows that arrived before all of
     these (from earlier micro-batches), or None. The running maximum is exact and split
-    in two levels: per-bucket maxima of arrival-time buckets are carried forward over
-    the (small) bucket table, and only rows inside one bucket are ordered together.
+    in three levels: maxima are carried forward over the hours of arrival, within an hour
+    over its seconds, and only the rows of one second are ordered together.
     """
-    bucket = F.floor(F.unix_micros("arrival") / (bucket_seconds * 1_000_000))
+    bucket = F.floor(F.unix_micros("arrival") / 1_000_000)
     rows = arrivals.withColumn("bucket", bucket).withColumn("ts", F.col("ts").cast("long"))
-    bucket_max = rows.groupBy("bucket").agg(F.max("ts").alias("bmax"))
-    earlier_buckets = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = bucket_max.select("bucket", F.max("bmax").over(earlier_buckets).alias("carry"))
+    seconds = rows.groupBy("bucket").agg(F.max("ts").alias("top")).withColumn(
+        "hour", F.floor(F.col("bucket") / 3600))
+    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = seconds.groupBy("hour").agg(F.max("top").alias("top")).select(
+        "hour", F.max("top").over(earlier_hours).alias("before"))
+    earlier_seconds = Window.partitionBy("hour").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = seconds.withColumn("within", F.max("top").over(earlier_seconds)).join(hours, "hour").select(
+        "bucket", F.greatest("within", "before").alias("carry"))
     earlier_rows = Window.partitionBy("bucket").orderBy("arrival", "partition", "offset") \
         .rowsBetween(Window.unboundedPreceding, -1)
     seen = rows.withColumn("inside", F.max("ts").over(earlier_rows)).join(carry, "bucket")
@@ -485,11 +489,16 @@ def _has_files(spark: SparkSession, path: str) -> bool:
 
 def altitude_sliding_range(bronze: DataFrame, width: str = "60 seconds",
                            slide: str = "5 seconds") -> DataFrame:
-    """Altitude range and row count over sliding windows of event time."""
-    timed = event_time(bronze)
-    grouped = timed.groupBy(F.window("event_time", width, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max("altitude").alias("max_altitude"), F.min("altitude").alias("min_altitude"))
+    """Altitude range and row count over sliding windows of event time.
+
+    Rows are first summed up per ``slide``, of which ``width`` must be a multiple; windows are
+    put together from these sums.
+    """
+    steps = event_time(bronze).groupBy(F.window("event_time", slide).alias("s")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("altitude").alias("hi"), F.min("altitude").alias("lo"))
+    grouped = steps.select(F.col("s.start").alias("at"), "n", "hi", "lo").groupBy(
+        F.window("at", width, slide).alias("w")).agg(
+        F.sum("n").alias("readings"), F.max("hi").alias("max_altitude"), F.min("lo").alias("min_altitude"))
     return grouped.select(F.col("w.start").alias("start"), F.col("w.end").alias("end"),
                           "readings", "max_altitude", "min_altitude")
 
@@ -524,18 +533,13 @@ def satellite_catalog(records: DataFrame) -> DataFrame:
     """Satellites on the topic: most frequent name, first and last reading, records."""
     parsed = parse_readings(records).withColumn("id", F.col("id").try_cast("int")).filter(
         F.col("id").isNotNull())
-    names = (
-        parsed.filter(F.col("name").isNotNull()).groupBy("id", "name")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("id").agg(F.min(F.struct((-F.col("n")).alias("m"), "name")).alias("top"))
-        .select("id", F.col("top.name").alias("name"))
-    )
     event = F.timestamp_seconds(F.col("timestamp").cast("long"))
-    stats = parsed.groupBy("id").agg(
-        F.min(event).alias("first_seen"), F.max(event).alias("last_seen"),
-        F.count(F.lit(1)).alias("records"))
-    return stats.join(names, "id", "left").select("id", "name", "first_seen", "last_seen",
-                                                 "records")
+    by_name = parsed.groupBy("id", "name").agg(
+        F.count(F.lit(1)).alias("n"), F.min(event).alias("first"), F.max(event).alias("last"))
+    ranked = F.when(F.col("name").isNotNull(), F.struct((-F.col("n")).alias("m"), "name"))
+    return by_name.groupBy("id").agg(
+        F.min(ranked)["name"].alias("name"), F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"), F.sum("n").alias("records"))
 
 
 # Query forms over the stored tables under ``root``.

@@ -14,14 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brook.functions.schemas import TOPIC_SCHEMA
 from brook.sources.tables import stream_path
 
-# Offsets of one published micro-batch start at batch_id * OFFSET_STRIDE; the ids of
-# rows within a batch stay below it for up to 100 tasks per batch.
-OFFSET_STRIDE = 10 ** 12
-
 
 def kafka_records(source: DataFrame) -> DataFrame:
     """Records of Spark's Kafka source under the topic record columns."""
@@ -66,19 +63,33 @@ def stream_topic(
     return reader.parquet(stream_path(location)).select(*TOPIC_SCHEMA.fieldNames())
 
 
-def as_records(produced: DataFrame, topic: str, batch_id: int = 0,
+def next_offset(spark: SparkSession, location: str, batch_id: int) -> int:
+    """First offset above those of all batches published to a Parquet topic before ``batch_id``.
+
+    Later batches do not count, so a batch that is published again gets the same offsets.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return 0
+    stored = spark.read.schema(T.StructType([*TOPIC_SCHEMA, T.StructField("batch", T.LongType())])).parquet(location)
+    last = stored.where(F.col("batch") < batch_id).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def as_records(produced: DataFrame, topic: str, first_offset: int = 0,
                partitions: int = 1) -> DataFrame:
     """Stamp producer records (``key``, ``value`` bytes) with the topic record columns.
 
     The partition is the hash of the key modulo ``partitions`` (NULL keys go to
-    partition 0); offsets increase across publish batches.
+    partition 0); offsets increase from ``first_offset``.
     """
     partition = F.when(F.col("key").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int")
     return produced.select(
         F.lit(topic).alias("topic"),
         partition.alias("partition"),
-        (F.lit(batch_id * OFFSET_STRIDE) + F.monotonically_increasing_id()).alias("offset"),
+        (F.lit(first_offset) + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
         F.col("key").cast("binary").alias("key"),
@@ -90,6 +101,7 @@ def publish(produced: DataFrame, location: str, topic: str, backend: str = "parq
             servers: str | None = None, batch_id: int = 0, partitions: int = 1) -> None:
     """Publish a batch of ``key``/``value`` records to a topic.
 
+    For Kafka ``location`` is the topic's name there, as it is for readers.
     With the Parquet backend each publish batch lands in its own ``batch=<id>`` folder
     and replaces it, so publishing the same batch again after a failure is harmless.
     """
@@ -97,10 +109,10 @@ def publish(produced: DataFrame, location: str, topic: str, backend: str = "parq
         (
             produced.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
             .write.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("topic", topic).save()
+            .option("topic", location).save()
         )
         return
     (
-        as_records(produced, topic, batch_id, partitions)
+        as_records(produced, topic, next_offset(produced.sparkSession, location, batch_id), partitions)
         .write.mode("overwrite").parquet(f"{location.rstrip('/')}/batch={batch_id}")
     )

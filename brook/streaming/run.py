@@ -85,12 +85,18 @@ def for_each_batch(
 
 
 def print_batches(stream: DataFrame, output_mode: str = "append", truncate: bool = False,
-                  available_now: bool = True) -> StreamingQuery:
-    """Print each micro-batch to standard output."""
+                  available_now: bool = True, checkpoint: str | None = None) -> StreamingQuery:
+    """Print each micro-batch to standard output.
+
+    With a ``checkpoint`` a restarted query goes on where it stopped, and windows keep their
+    state in the shared folder; without one it prints everything again.
+    """
     writer = (
         stream.writeStream.format("console").outputMode(output_mode)
         .option("truncate", str(truncate).lower())
     )
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, None).start()
 
 
