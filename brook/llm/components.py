@@ -8,48 +8,40 @@ from pyspark.sql import functions as F
 from brook.session import discard, stage
 
 
-def _star(edges: DataFrame, larger: bool) -> DataFrame:
-    """Hang each node's neighbours on the smallest of them and itself.
-
-    The large star moves neighbours above the node, the small star those below it. The
-    smallest neighbours are staged, so that a node with very many links can be split over
-    tasks by adaptive execution when they are joined back.
-    """
-    around = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    if larger:
-        around = around.union(edges.select("a", "b"))
-    least = stage(around.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "components")
-    hung = around.join(least, "u")
-    moved = hung.where(F.col("v") > F.col("u")) if larger else hung
-    moved = moved.select(F.col("m").alias("a"), F.col("v").alias("b"))
-    if not larger:
-        moved = moved.union(least.select(F.col("m").alias("a"), F.col("u").alias("b")))
-    return moved.where("a < b").distinct(), least
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Component of every linked node.
 
     ``links`` has the columns ``a`` and ``b`` (long). Returns ``node`` and ``component``,
     the smallest node reachable. Nodes without links to others are not listed; links with a
-    null end are ignored. Every round's links are staged, so a lost executor costs a reread.
+    null end are ignored.
+
+    The large star hangs the larger neighbours of each node on the smallest node around it,
+    the small star the smaller ones. This ends when every node is either the smallest around
+    it or has one link, to such a node. The smallest neighbours are staged, so that adaptive
+    execution can split a node with very many links over tasks when they are joined back, and
+    a lost executor costs a reread.
     """
     edges = stage(
         links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
         "components",
     )
-    print_of = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    before = print_of(edges)
     while True:
-        large, least = _star(edges, larger=True)
-        wide = stage(large, "components")
+        ends = edges.select(F.col("b").alias("node"), F.col("a").alias("other")).union(edges.select("a", "b"))
+        least = stage(
+            ends.groupBy("node").agg(
+                F.least("node", F.min("other")).alias("component"),
+                F.count_if(F.col("other") < F.col("node")).alias("smaller"),
+                F.count_if(F.col("other") > F.col("node")).alias("larger"),
+            ),
+            "components",
+        )
+        if least.where("smaller > 1 or smaller = 1 and larger > 0").isEmpty():
+            discard(edges)
+            return least.select("node", "component")
+        wide = stage(
+            edges.join(least, F.col("a") == F.col("node")).select(F.col("component").alias("a"), "b"), "components")
         discard(edges, least)
-        small, least = _star(wide, larger=False)
-        edges = stage(small, "components")
+        least = stage(wide.groupBy("b").agg(F.min("a").alias("m")), "components")
+        hung = wide.join(least, "b").where("m < a").select(F.col("m").alias("a"), F.col("a").alias("b"))
+        edges = stage(hung.union(least.select("m", "b")).distinct(), "components")
         discard(wide, least)
-        after = print_of(edges)
-        if after == before:
-            return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
-                edges.select("a", "a").distinct()
-            )
-        before = after

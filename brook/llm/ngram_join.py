@@ -275,12 +275,13 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     )
     stars = stage(stars, "ngram-join")
     links = _verified(stage(_near(stars, first, percent), "ngram-join"), docs, words, percent)
-    cross = _cross_pairs(postings, connected_components(links), percent)
+    joined = connected_components(links)
+    cross = _cross_pairs(postings, joined, percent)
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     cross = stage(_near(cross.join(tested, ["a", "b"], "left_anti"), first, percent), "ngram-join")
     more = _verified(cross, docs, words, percent)
     same_id = filled.join(classes, ["k1", "k2"]).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    components = connected_components(links.union(more).union(same_id))
+    components = connected_components(more.union(joined.select("component", "node")).union(same_id))
     return sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 

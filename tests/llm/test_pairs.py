@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from brook.llm import decontamination, line_dedup, ngram_join, tool_calls, warc
+from brook.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -52,6 +53,16 @@ def test_near_copies_equal_brute_force(spark):
         assert [tuple(r) for r in found] == components(texts, 4, 85)
 
 
+def test_components_of_chains_stars_and_rings(spark):
+    chain = [(k + 1, k) for k in range(20, 40)]
+    star = [(50, k) for k in range(51, 80)] + [(79, 49), (79, 49)]
+    ring = [(1, 9), (9, 5), (5, 7), (7, 1)]
+    odd = [(3, 3), (4, None), (None, None)]
+    found = connected_components(spark.createDataFrame(chain + star + ring + odd, "a long, b long")).collect()
+    expected = {k: 20 for k in range(20, 41)} | {k: 49 for k in range(49, 80)} | {k: 1 for k in (1, 5, 7, 9)}
+    assert len(found) == len(expected) and {r["node"]: r["component"] for r in found} == expected
+
+
 def test_near_copies_of_nothing(spark):
     assert ngram_join.near_copies(docs_of(spark, ["x"]).where("false")).count() == 0
 
