@@ -29,13 +29,15 @@ def boilerplate(docs: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_
     """Boilerplate lines of each site: ``source`` and ``lines``, the keys of its lines.
 
     A site has at most (mean lines per page) / ``ratio`` of them, however many pages it has.
-    Each page counts once per line, and pages are summed where they are read before anything
-    is shuffled, so a site with most of the pages costs no more than others.
+    Pages with the same lines count as one: copies of a text say nothing about which of its
+    lines are boilerplate. Copies, and then equal lines, are merged where they are read before
+    anything is shuffled, so a site with most of the pages costs no more than others.
     """
     keys = F.array_distinct(F.transform(_lines("text"), _line_key))
-    filled = docs.where("text is not null and source is not null")
+    filled = stage(docs.where("text is not null and source is not null")
+                   .select("source", keys.alias("keys")).distinct(), "line-dedup")
     pages = filled.groupBy("source").agg(F.count("*").alias("pages"))
-    seen = (filled.select("source", F.explode(keys).alias("line"))
+    seen = (filled.select("source", F.explode("keys").alias("line"))
             .where(F.col("line") != _line_key(F.lit("")))
             .groupBy("source", "line").agg(F.count("*").alias("seen")).where(F.col("seen") >= least_pages))
     return (stage(seen, "line-dedup").join(stage(pages, "line-dedup"), "source")
@@ -48,7 +50,8 @@ def drop_boilerplate(docs: DataFrame, ratio: float = RATIO, least_pages: int = L
 
     ``docs`` has ``text`` and ``source``, the site. Returns the same rows and columns with the
     shortened ``text``; the order of the other lines stays. A line goes if more than ``ratio``
-    of its site's pages, and at least ``least_pages``, carry it. Blank lines stay, unless
+    of its site's pages, and at least ``least_pages``, carry it; copies of a page count as one
+    page. Blank lines stay, unless
     nothing else is left; the text is empty then. Null texts and texts without a site stay as
     they are.
     """

@@ -89,6 +89,13 @@ def test_only_lines_frequent_in_their_site_go(spark):
     assert len(rows) == 23
 
 
+def test_a_text_copied_within_its_site_keeps_its_lines(spark):
+    pages = [f"menu\ntext {i}" for i in range(20)] + ["menu\nfirst line\nsecond line"] * 30
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(docs_of(spark, pages), 0.5).collect()}
+    assert rows[3] == "text 3"
+    assert {rows[i] for i in range(20, 50)} == {"first line\nsecond line"}
+
+
 def test_archive_round_trip(spark, scratch):
     long = "é" * 600
     pages = [(1, "http://a/ü", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "x\r\ny", None), (6, "", "")]
