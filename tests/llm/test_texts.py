@@ -62,6 +62,15 @@ def syllables(rand, parts, n):
     return " ".join("".join(rand.choices(parts, k=3)) for _ in range(n))
 
 
+def test_a_text_that_fills_most_of_its_language_rejects_no_others(spark):
+    rand = random.Random(4)
+    parts = ["ka", "no", "ri", "tu", "sel", "mo", "ban", "vi"]
+    texts = [syllables(rand, parts, 60) for _ in range(300)]
+    texts += [syllables(rand, ["ber", "no", "lich", "tu"], 60)] * 500
+    rows = quality_rules.judge(table(spark, texts, ["aa"] * len(texts))).where("doc_id < 300").collect()
+    assert sum(r["kept"] for r in rows) >= 0.9 * len(rows)
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     # Two languages and an insult, "vilk", made up for the test.
     rand = random.Random(8)
