@@ -2,10 +2,11 @@
 
 SimHash fingerprints of word windows find candidates, and exact similarity decides:
 
-1. Each item gets a window size, a power of two between a third and two thirds of its length
-   or so. A document gets windows of these sizes at steps of half a window, an item at every
-   offset. So wherever a document repeats one and a half windows of an item, it has a window
-   that equals one of the item's.
+1. Each item gets a window size: 16 words from 27 words on, 8 from 13 on, else 4. A document
+   gets windows of these sizes at steps of half a window, an item at every offset. So wherever
+   a document repeats one and a half windows of an item, it has a window that equals one of the
+   item's. The sizes leave room for edits: a passage with so many changed words that none of
+   its windows is left is less similar than ``SIMILARITY``.
 2. A fingerprint has 32 bits in two blocks. Fingerprints that differ in at most ``RADIUS``, one
    bit, agree in a block. Looking up both blocks of a window finds all of them.
 3. A candidate places the item in the document. The item-sized window there is compared with
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from brook.session import small_side, stage
 
-WINDOWS = (4, 8, 16, 32)
+WINDOWS = (4, 8, 16)
 SHINGLE = 5
 SIMILARITY = 0.8
 RADIUS = 1
@@ -85,10 +86,14 @@ def _lookups(window: Column) -> list[Column]:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """Fingerprint of every window of an item of the size that fits it, by both of its blocks."""
-    fits = F.when(F.col("n") >= 3 * WINDOWS[-1] // 2 - 1, WINDOWS[-1])
+    """Fingerprint of every window of an item of the size that fits it, by both of its blocks.
+
+    A size fits if one and a half windows remain when edits near the ends take a sixth of the words.
+    """
+    whole = F.col("n") - F.floor(F.col("n") / 6)
+    fits = F.when(whole >= 3 * WINDOWS[-1] // 2 - 1, WINDOWS[-1])
     for size in WINDOWS[-2::-1]:
-        fits = fits.when(F.col("n") >= 3 * size // 2 - 1, size)
+        fits = fits.when(whole >= 3 * size // 2 - 1, size)
     offsets = (stage(_hashed(items, "item_id"), "leaks")
                .select("item_id", "hashes", F.size("hashes").alias("n")).withColumn("fits", fits).where("fits is not null")
                .select("item_id", "fits", "hashes", F.explode(F.sequence(F.lit(0), F.col("n") - F.col("fits"))).alias("offset")))

@@ -81,6 +81,30 @@ def test_benchmark_passages_are_found(spark):
     assert decontamination.find_leaks(docs_of(spark, texts), table.where("false")).count() == 0
 
 
+def passage_similarity(one, other):
+    """Weighted Jaccard similarity of the five-word shingles of two word lists."""
+    a, b = ({" ".join(words[i:i + 5]) for i in range(len(words) - 4)} for words in (one, other))
+    return sum(map(len, a & b)) / sum(map(len, a | b))
+
+
+def test_benchmark_passages_with_changed_words_are_found(spark):
+    rand = random.Random(6)
+    words = lambda n: [rand.choice("bcdfgh") + "aeiou"[:rand.randint(1, 5)] + str(rand.randint(0, 999)) for _ in range(n)]
+    items = [words(n) for n in range(13, 100) for _ in range(2)]
+    texts, want = [], set()
+    for number, item in enumerate(items):
+        for _ in range(12):
+            copy = list(item)
+            for _ in range(rand.randint(1, 2)):
+                copy[rand.randrange(len(copy))] = "changed"
+            if passage_similarity(item, copy) >= 0.8:
+                want.add((len(texts), number))
+                texts.append(" ".join(words(rand.randint(0, 40)) + copy + words(rand.randint(0, 40))))
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(docs_of(spark, texts), table).collect()
+    assert len(want) > 500 and {(r["doc_id"], r["item_id"]) for r in found} == want
+
+
 def test_only_lines_frequent_in_their_site_go(spark):
     site = docs_of(spark, [f"menu\n\ntext {i}\nseen {i // 2}" for i in range(20)] + ["menu", None], "a")
     other = docs_of(spark, ["menu\nother"], "b").withColumn("doc_id", F.lit(99))
