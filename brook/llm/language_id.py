@@ -12,17 +12,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.llm.kernels import BYTE_VALUES, Slice, find_words, text_slices
+from brook.session import stage
 
 UNDETERMINED = "und"
 HIDDEN = 12
 #: Longest run of bytes read at once; longer words are read in pieces of this length.
 LONGEST = 32
-#: Labelled documents that the network is fitted on, at most, and the words taken of them.
-TRAINING_DOCUMENTS = 3000
+#: Distinct texts of each language that the network is fitted on, at most; of all languages
+#: together, which bounds the driver's memory; and the characters taken of each text.
+LANGUAGE_DOCUMENTS = 750
+TRAINING_DOCUMENTS = 12_000
 TRAINING_CHARACTERS = 2000
 STEPS = 400
 BATCH = 512
@@ -168,12 +171,23 @@ def _pooled(network: Network, part: Slice) -> np.ndarray:
 def train(labelled: DataFrame) -> Network | None:
     """Fit a network on ``text`` and ``lang``; None if no row has both.
 
-    At most ``TRAINING_DOCUMENTS`` rows are taken, in the order of a hash of the text, and
-    the first ``TRAINING_CHARACTERS`` characters of each. Every language weighs the same.
+    Each language gives its first ``LANGUAGE_DOCUMENTS`` distinct texts in the order of a hash,
+    or as many as it has, and the first ``TRAINING_CHARACTERS`` characters of each. With more
+    than ``TRAINING_DOCUMENTS`` texts in all, every language gives fewer. Every language weighs
+    the same.
     """
-    rows = (labelled.where("lang is not null and text is not null")
-            .select("lang", F.substring("text", 1, TRAINING_CHARACTERS).alias("text"), F.xxhash64("text").alias("at"))
-            .orderBy("at", "lang").limit(TRAINING_DOCUMENTS).toPandas())
+    texts = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("at"))
+    distinct = stage(texts.select("lang", "at").distinct(), "languages")
+    sizes = distinct.groupBy("lang").agg(F.count("*").alias("texts"))
+    # Hashes spread evenly, so this share of them holds about twice the texts wanted; only these are sorted.
+    early = F.col("at") / 2.0 ** 64 + 0.5 <= 2 * LANGUAGE_DOCUMENTS / F.col("texts")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
+    chosen = stage(distinct.join(F.broadcast(sizes), "lang").where(early).withColumn("place", place)
+                   .where(F.col("place") <= LANGUAGE_DOCUMENTS)
+                   .orderBy("place", "lang").limit(TRAINING_DOCUMENTS).select("lang", "at"), "languages")
+    rows = (texts.join(F.broadcast(chosen), ["lang", "at"])
+            .groupBy("lang", "at").agg(F.min(F.substring("text", 1, TRAINING_CHARACTERS)).alias("text"))
+            .toPandas().sort_values(["at", "lang"]))
     languages = sorted(set(rows["lang"]))
     if not languages:
         return None

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
@@ -62,6 +63,21 @@ def syllables(rand, parts, n):
     return " ".join("".join(rand.choices(parts, k=3)) for _ in range(n))
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark):
+    # Three languages made up for the test; the text whose hash comes first has 3000 copies.
+    rand = random.Random(9)
+    parts = {"aa": ["ka", "no", "ri", "tu"], "bb": ["sch", "ber", "ung", "lich"], "cc": ["ox", "yq", "wex", "zzu"]}
+    langs = ["aa"] * 300 + ["bb"] * 300 + ["cc"] * 10
+    texts = [syllables(rand, parts[k], 12) for k in langs]
+    docs = table(spark, texts, langs)
+    copied = docs.orderBy(F.xxhash64("text")).limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3000))))
+    network = language_id.train(docs.union(copied.drop("copy")))
+    assert network.languages == ["aa", "bb", "cc"]
+    fresh = [k for k in parts for _ in range(50)]
+    rows = language_id.identify(table(spark, [syllables(rand, parts[k], 12) for k in fresh], fresh), network).collect()
+    assert sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.98 * len(rows)
+
+
 def test_a_text_that_fills_most_of_its_language_rejects_no_others(spark):
     rand = random.Random(4)
     parts = ["ka", "no", "ri", "tu", "sel", "mo", "ban", "vi"]
