@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 
 #: How byte-level tokenizers cut a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces whose encoding a task remembers; then it starts afresh.
+#: Pieces whose encoding a task remembers, and their longest; then it starts afresh.
 REMEMBERED = 1 << 19
+LONGEST = 32
 #: Tokens decoded at once.
 DECODED = 1 << 20
 
@@ -136,9 +137,11 @@ class _Remembered(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = found = np.array(self.vocabulary.encode_piece(piece), np.int32).tobytes()
+        found = np.array(self.vocabulary.encode_piece(piece), np.int32).tobytes()
+        if len(piece) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = found
         return found
 
 

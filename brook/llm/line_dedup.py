@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brook.session import stage
+from brook.session import small_side, stage
 
-#: Share of a site's pages from which on a line is boilerplate, and the fewest such pages.
+#: Share of a site's pages from which on a line is boilerplate. A few pages are weak evidence, so
+#: at least this many must carry it, or this share of a site's pages if that is fewer.
 RATIO = 0.01
 LEAST_PAGES = 5
+SMALL_SITE_RATIO = 0.75
 
 
 def _lines(text: str) -> Column:
@@ -22,7 +24,7 @@ def _lines(text: str) -> Column:
 
 def _line_key(line: Column) -> Column:
     """Lines count as equal if they differ only in white space at the ends."""
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(F.trim(line, F.lit(" \t\r\v\f")))
 
 
 def boilerplate(docs: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
@@ -39,9 +41,10 @@ def boilerplate(docs: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_
     pages = filled.groupBy("source").agg(F.count("*").alias("pages"))
     seen = (filled.select("source", F.explode("keys").alias("line"))
             .where(F.col("line") != _line_key(F.lit("")))
-            .groupBy("source", "line").agg(F.count("*").alias("seen")).where(F.col("seen") >= least_pages))
-    return (stage(seen, "line-dedup").join(stage(pages, "line-dedup"), "source")
-            .where(F.col("seen") > ratio * F.col("pages"))
+            .groupBy("source", "line").agg(F.count("*").alias("seen")).where("seen > 1"))
+    fewest = F.least(F.lit(least_pages), SMALL_SITE_RATIO * F.col("pages"))
+    return (stage(seen.join(small_side(stage(pages, "line-dedup")), "source")
+                  .where((F.col("seen") > ratio * F.col("pages")) & (F.col("seen") >= fewest)), "line-dedup")
             .groupBy("source").agg(F.collect_set("line").alias("lines")))
 
 
@@ -50,9 +53,9 @@ def drop_boilerplate(docs: DataFrame, ratio: float = RATIO, least_pages: int = L
 
     ``docs`` has ``text`` and ``source``, the site. Returns the same rows and columns with the
     shortened ``text``; the order of the other lines stays. A line goes if more than ``ratio``
-    of its site's pages, and at least ``least_pages``, carry it; copies of a page count as one
-    page. Blank lines stay, unless
-    nothing else is left; the text is empty then. Null texts and texts without a site stay as
+    of its site's pages carry it, and at least ``least_pages`` or, on a site of fewer than seven,
+    two pages that make up three quarters of them. Copies of a page count as one page. Blank
+    lines stay, unless nothing else is left; the text is empty then. Null texts and texts without a site stay as
     they are.
     """
     known = stage(boilerplate(docs, ratio, least_pages), "line-dedup").select(

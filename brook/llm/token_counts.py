@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 SPACE = "▁"
 #: Score of a character outside the vocabulary, below the lowest score.
 UNKNOWN = 10.0
-#: Chunks whose count a task remembers; then it starts afresh.
+#: Chunks whose count a task remembers, and their longest; then it starts afresh.
 REMEMBERED = 1 << 20
+LONGEST = 32
 
 
 def ranked_vocabulary(path: str) -> list[tuple[str, float]]:
@@ -69,9 +70,10 @@ class PieceCounter(dict):
             if best[start] + score > best[end + 1]:
                 best[end + 1], counts[end + 1] = best[start] + score, counts[start] + 1
         self._unknown_to(len(chunk), done, chunk, best, counts)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[chunk] = counts[-1]
+        if len(chunk) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[chunk] = counts[-1]
         return counts[-1]
 
     def _unknown_to(self, end: int, done: int, chunk: str, best: list[float], counts: list[int]) -> None:

@@ -104,7 +104,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> li
     """Fit one model per category, in the given order.
 
     ``labels`` has ``doc_id`` and a 0/1 column per category. Of its complete rows at most
-    ``TRAINING_DOCUMENTS`` are taken, in the order of a hash of the doc_id.
+    ``TRAINING_DOCUMENTS`` are taken, in the order of a hash of the doc_id. Without any the chain is empty.
     """
     complete = labels.select("doc_id", *categories).dropna()
     sample = stage(complete.orderBy(F.xxhash64("doc_id"), "doc_id", *categories).limit(TRAINING_DOCUMENTS), "toxicity")
@@ -121,6 +121,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> li
 
     given = texts.select("text", *(F.col(c).cast("double").alias(c) for c in categories))
     rows = given.mapInArrow(read, "slots array<int>, " + ", ".join(f"`{c}` double" for c in categories)).toPandas()
+    if rows.empty:
+        return []
     lists = rows.pop("slots")
     text = np.repeat(np.arange(len(rows), dtype=np.int32), lists.map(len).to_numpy(np.int64))
     slot = np.concatenate([np.zeros(0, np.int32), *lists])
@@ -143,7 +145,7 @@ def score(docs: DataFrame, chain: list[Link], categories: list[str]) -> DataFram
     """Probability of each category for every document: ``doc_id`` and one ``p_`` column each.
 
     Whole texts are read. A text that is null or has no letters has probability 0 in every
-    category. Columns other than ``doc_id`` and ``text`` are ignored.
+    category, and so has every text under an empty chain. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
     names = [f"p_{c}" for c in categories]
@@ -157,7 +159,7 @@ def score(docs: DataFrame, chain: list[Link], categories: list[str]) -> DataFram
                 for link in shared.value:
                     chances = np.column_stack([chances, _chances(link, text, slot, chances)])
                 chances[np.bincount(text, minlength=len(chances)) == 0] = 0
-                found.append(chances)
+                found.append(chances if shared.value else np.zeros((len(chances), len(names))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, np.concatenate(found).T.copy())], ["doc_id", *names])
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import struct
+import re
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -83,12 +84,17 @@ def parse_records(frame: bytes) -> Iterator[Record]:
         at = end + 4
 
 
+def _uri(name: str) -> str:
+    """A folder or file as Arrow names it: Spark has other names for S3."""
+    return re.sub("^s3[an]:", "s3:", name)
+
+
 class _Bundle:
     """A bundle being written."""
 
     def __init__(self, folder: str):
         self.name = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        system, path = fs.FileSystem.from_uri(self.name)
+        system, path = fs.FileSystem.from_uri(_uri(self.name))
         system.create_dir(path.rpartition("/")[0], recursive=True)
         self.file = system.open_output_stream(path, compression=None)
         self.size, self.frames = 0, []
@@ -203,7 +209,7 @@ def read_bundles(bundles: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch.column(0).to_pylist():
-                system, path = fs.FileSystem.from_uri(name)
+                system, path = fs.FileSystem.from_uri(_uri(name))
                 with system.open_input_file(path) as file:
                     for at, size in seek_table(file, file.size()):
                         file.seek(at)
@@ -218,7 +224,7 @@ def fetch_records(index: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, frame_at, frame_size, at, size in zip(*(c.to_pylist() for c in batch.columns)):
-                system, path = fs.FileSystem.from_uri(name)
+                system, path = fs.FileSystem.from_uri(_uri(name))
                 with system.open_input_file(path) as file:
                     file.seek(frame_at)
                     yield _rows(parse_records(zstandard.decompress(file.read(frame_size))[at:at + size]))

@@ -113,6 +113,14 @@ def test_only_lines_frequent_in_their_site_go(spark):
     assert len(rows) == 23
 
 
+def test_menus_of_small_sites_go(spark):
+    """On two pages as on many; line ends do not tell lines apart."""
+    pages = [("a", "home\r\nfirst text"), ("a", "home\nsecond text"), ("b", "home\nalone")]
+    docs = spark.createDataFrame([(i, text, site) for i, (site, text) in enumerate(pages)], "doc_id long, text string, source string")
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert rows == {0: "first text", 1: "second text", 2: "home\nalone"}
+
+
 def test_a_text_copied_within_its_site_keeps_its_lines(spark):
     pages = [f"menu\ntext {i}" for i in range(20)] + ["menu\nfirst line\nsecond line"] * 30
     rows = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(docs_of(spark, pages), 0.5).collect()}
@@ -120,6 +128,11 @@ def test_a_text_copied_within_its_site_keeps_its_lines(spark):
     assert {rows[i] for i in range(20, 50)} == {"first line\nsecond line"}
 
 
+def test_archives_open_the_names_that_spark_gives_s3_folders():
+    assert [warc._uri(f"{scheme}://bucket/s3a:") for scheme in ("s3a", "s3n", "s3", "file")] == [
+        "s3://bucket/s3a:", "s3://bucket/s3a:", "s3://bucket/s3a:", "file://bucket/s3a:"]
+
+
 def test_archive_round_trip(spark, scratch):
     long = "é" * 600
     pages = [(1, "http://a/ü", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "x\r\ny", None), (6, "", "")]

@@ -108,3 +108,14 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     rows = toxicity.score(docs.where("doc_id >= 600"), chain, ["first", "second"]).collect()
     assert sum((r["p_second"] >= 0.5) == toxic[r["doc_id"]] for r in rows) >= 0.97 * len(rows)
     assert {r["p_second"] for r in toxicity.score(odd, chain, ["first", "second"]).collect()} == {0.0}
+
+
+def test_without_labels_nothing_is_toxic(spark):
+    docs = table(spark, ["some text", None])
+    chain = toxicity.train_chain(docs, spark.createDataFrame([], "doc_id long, toxic int"), ["toxic"])
+    assert [r["p_toxic"] for r in toxicity.score(docs, chain, ["toxic"]).collect()] == [0, 0]
+
+
+def test_long_pieces_are_not_remembered():
+    vocabulary, known = byte_bpe._tables(byte_bpe.read_tokenizer())
+    assert known["the" * 5000] and "the" * 5000 not in known
