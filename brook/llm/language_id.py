@@ -23,10 +23,12 @@ HIDDEN = 12
 #: Longest run of bytes read at once; longer words are read in pieces of this length.
 LONGEST = 32
 #: Distinct texts of each language that the network is fitted on, at most; of all languages
-#: together, which bounds the driver's memory; and the characters taken of each text.
+#: together, which bounds the driver's memory; and the characters taken of each text, from as
+#: many places spread over it.
 LANGUAGE_DOCUMENTS = 750
 TRAINING_DOCUMENTS = 12_000
 TRAINING_CHARACTERS = 2000
+TRAINING_PLACES = 20
 STEPS = 400
 BATCH = 512
 RATE = 0.01
@@ -168,11 +170,20 @@ def _pooled(network: Network, part: Slice) -> np.ndarray:
     return total / np.maximum(np.bincount(text, sizes[which], n), 1)[:, None]
 
 
+def _excerpt(text: Column) -> Column:
+    """A short text whole, else pieces of equal length from evenly spaced places."""
+    size = TRAINING_CHARACTERS // TRAINING_PLACES
+    step = (F.length(text) - size) / (TRAINING_PLACES - 1)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(TRAINING_PLACES - 1)),
+                         lambda k: F.substr(text, (k * step).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) <= TRAINING_CHARACTERS, text).otherwise(F.array_join(pieces, " "))
+
+
 def train(labelled: DataFrame) -> Network | None:
     """Fit a network on ``text`` and ``lang``; None if no row has both.
 
     Each language gives its first ``LANGUAGE_DOCUMENTS`` distinct texts in the order of a hash,
-    or as many as it has, and the first ``TRAINING_CHARACTERS`` characters of each. With more
+    or as many as it has, and ``TRAINING_CHARACTERS`` characters from all over each. With more
     than ``TRAINING_DOCUMENTS`` texts in all, every language gives fewer. Every language weighs
     the same.
     """
@@ -186,7 +197,7 @@ def train(labelled: DataFrame) -> Network | None:
                    .where(F.col("place") <= LANGUAGE_DOCUMENTS)
                    .orderBy("place", "lang").limit(TRAINING_DOCUMENTS).select("lang", "at"), "languages")
     rows = (texts.join(F.broadcast(chosen), ["lang", "at"])
-            .groupBy("lang", "at").agg(F.min(F.substring("text", 1, TRAINING_CHARACTERS)).alias("text"))
+            .groupBy("lang", "at").agg(F.min(_excerpt(F.col("text"))).alias("text"))
             .toPandas().sort_values(["at", "lang"]))
     languages = sorted(set(rows["lang"]))
     if not languages:
@@ -222,18 +233,16 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = [], []
             for part in text_slices(batch.column(at)):
-                if shared.value is None:
-                    names += [UNDETERMINED] * (len(part.at) - 1)
-                    scores += [0.0] * (len(part.at) - 1)
-                else:
+                n = len(part.at) - 1
+                names, scores = [UNDETERMINED] * n, [0.0] * n
+                if shared.value is not None:
                     chances = _pooled(shared.value, part)
-                    names += [shared.value.languages[k] for k in chances.argmax(1)]
-                    scores += chances.max(1).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                [*columns, "lang_pred", "score"])
+                    names, scores = [shared.value.languages[k] for k in chances.argmax(1)], chances.max(1)
+                # A batch for each slice: whole batches of texts would wait in memory on both sides.
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(part.row, n).columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                    [*columns, "lang_pred", "score"])
 
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

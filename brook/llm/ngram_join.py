@@ -33,33 +33,47 @@ from brook.llm.components import connected_components
 from brook.llm.kernels import lower_ascii, mix, shingle_sets, text_slices
 from brook.session import discard, small_side, stage
 
-#: Documents of a batch that a shingle must be in before the batch reports it.
-OFTEN = 4
+#: Shingles of all sets that are counted at once, and the sets among them that a shingle must
+#: be in to be reported.
+COUNTED = 1 << 21
+OFTEN = 3
+#: Bytes of text whose sets are built at once.
+SLICE = 1 << 18
 #: Of the reported shingles, those that make up at least this fraction of all shingles are
 #: kept if there are too many. So at most 2**22 are, and their broadcast stays under 64 MB.
 COMMON = 2.0 ** -22
 #: Members that one task compares with a pivot.
-PIVOT_ROWS = 1000
+PIVOT_ROWS = 250
 
 
 def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Common shingles, sorted, with their counts; they only set the order of prefixes.
 
-    Every batch counts its own distinct shingles and reports those in several documents, so
-    a shingle common enough to matter is reported wherever it gathers.
+    Tasks count the shingles of a few thousand documents at a time and report those in several
+    of them, so a shingle common enough to matter is reported wherever it gathers.
     """
+    columns = ["shingle", "seen", "total"]
+
+    def often(sets: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        many = counts >= OFTEN
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.append(shingles[many].view(np.int64), 0)), pa.array(np.append(counts[many], 0)),
+            pa.array(np.append(np.zeros(many.sum(), np.int64), counts.sum()))], columns)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = lower_ascii()
+        sets, held = [], 0
         for batch in batches:
-            sets = [s for part in text_slices(batch.column(0)) for s in shingle_sets(part, words, values)]
-            shingles, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= OFTEN
-            yield pa.record_batch({
-                "shingle": pa.array(np.append(shingles[often].view(np.int64), 0)),
-                "seen": pa.array(np.append(counts[often], 0)),
-                "total": pa.array(np.append(np.zeros(often.sum(), np.int64), counts.sum())),
-            })
+            for part in text_slices(batch.column(0), SLICE):
+                found = list(shingle_sets(part, words, values))
+                sets += found
+                held += sum(map(len, found))
+                if held >= COUNTED:
+                    yield often(sets)
+                    sets, held = [], 0
+        if held:
+            yield often(sets)
 
     counts = stage(
         docs.select("text").mapInArrow(count, "shingle long, seen long, total long")
@@ -122,7 +136,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
         shingles, seen = common.value
         for batch in batches:
             sizes, keys, bits, prefixes = [], [], [], []
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(1), SLICE):
                 for found in shingle_sets(part, words, values):
                     n = len(found)
                     take = n - -(-percent * n // 100) + 1 if n else 0
@@ -134,7 +148,8 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                         often = np.where(shingles[at] == found, seen[at], 0)
                         found = found[np.argsort(often, kind="stable")]
                     sizes.append(n)
-                    prefixes.append(found[:take].view(np.int64))
+                    # A copy, as a view would hold the whole set in memory.
+                    prefixes.append(found[:take].view(np.int64).copy())
             ends = np.cumsum([0, *map(len, prefixes)])
             yield pa.record_batch({
                 "doc_id": batch.column(0),
@@ -172,7 +187,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
         for batch in batches:
             left, run, right = (batch.column(k).to_pylist() for k in range(3))
             found, row = [], 0
-            for part in text_slices(batch.column(3)):
+            for part in text_slices(batch.column(3), SLICE):
                 for other in shingle_sets(part, words, values):
                     if right[row] is None:
                         if key != (left[row], run[row]):
