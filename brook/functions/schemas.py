@@ -41,6 +41,10 @@ TELEMETRY_FIELDS = [
 ]
 TELEMETRY_SCHEMA = T.StructType([T.StructField(n, t) for n, t in TELEMETRY_FIELDS])
 
+# The reading as the poller publishes it, with a number for id.
+PUBLISHED_SCHEMA = T.StructType([
+    T.StructField(n, T.IntegerType() if n == "id" else t) for n, t in TELEMETRY_FIELDS])
+
 # The same reading with 64-bit measures, for the silver zone.
 TELEMETRY_SCHEMA_DOUBLE = T.StructType([
     T.StructField(n, T.DoubleType() if isinstance(t, T.FloatType) else t)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from brook.functions.schemas import BRONZE_COLUMNS, TELEMETRY_SCHEMA, TOPIC_SCHEMA
 from brook.plans.telemetry import parse_readings
-from brook.session import run_folder, small_side
+from brook.session import path_exists, run_folder, small_side
 from brook.sources.tables import table_path
 from brook.sources.topics import read_topic, stream_topic
 from brook.streaming.merge import merge_into_partitions
@@ -36,14 +36,9 @@ BRONZE = T.StructType([
     *(TELEMETRY_SCHEMA[name] for name in BRONZE_COLUMNS), _LANDING, T.StructField("day", T.DateType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored table, or no rows before its first landing."""
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +109,7 @@ def run_live_landing(spark: SparkSession, source: str, folder: str, positions: D
     positions are stored, so that a restarted job goes on where it stopped.
     """
     start = f"{folder}/start"
-    if not _exists(spark, f"{start}/_SUCCESS"):
+    if not path_exists(spark, f"{start}/_SUCCESS"):
         first = latest_positions(read_topic(spark, source, backend, servers)) if positions is None else positions
         first.select(START.fieldNames()).coalesce(1).write.mode("overwrite").parquet(start)
     after = _read(spark, start, START)

@@ -30,12 +30,17 @@ def answer_requests(requests: DataFrame, table: DataFrame) -> DataFrame:
 
     Works on a stream of requests as well as a batch. Each matching stored row answers
     (so duplicate stored Words answer twice); the planner broadcasts the stored side
-    when its measured size is under the broadcast threshold. Otherwise both are shuffled,
-    with the requests of one word dealt over several tasks.
+    when its measured size is under the broadcast threshold. Otherwise both are shuffled. Equal
+    requests of a batch are counted first. Those of a stream are dealt over several tasks, by
+    numbers that follow their order in the source, which a repeated task reads again.
     """
     asked = requests.withColumnRenamed("value", "Word")
     stored = table.select("Word", "Count").filter(F.col("Word").isNotNull())
-    return spread_join(asked, stored, ["Word"]).select("Word", "Count")
+    if asked.isStreaming:
+        numbers = F.floor(F.rand(1) * 1_000_000)
+        return spread_join(asked, stored, ["Word"], deal=numbers).select("Word", "Count")
+    times = asked.groupBy("Word").agg(F.count("*").cast("int").alias("times"))
+    return times.join(stored, "Word").select("Word", "Count", F.explode(F.sequence(F.lit(1), "times")).alias("_")).drop("_")
 
 
 def run_word_lookup(

@@ -18,7 +18,7 @@ from brook.functions.codec import decode_long, encode_long, encode_utf8
 from brook.functions.text import decode_utf8
 from brook.operators.counting import count_by_key, top_k_per_group
 from brook.operators.tokens import explode_tokens
-from brook.session import run_folder
+from brook.session import path_exists, run_folder
 from brook.sources.tables import read_table, table_path
 from brook.sources.topics import publish, read_topic, stream_topic
 from brook.streaming.run import append_files, await_all, for_each_batch
@@ -152,6 +152,27 @@ def run_windowed_word_count(spark: SparkSession, source: str, output: str, check
                         checkpoint, available_now=available_now)
 
 
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Counts of the windows that a stopped :func:`run_windowed_word_count` job still holds open.
+
+    They are read from the state in the job's checkpoint, which stays as it is: a restarted job
+    goes on counting and appends the windows once they close.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+                        "key.word", "value.count")
+
+
+def windowed_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Windows of the stored topic: those the stream job closed, and those open at its end."""
+    folder = run_folder(spark, "windowed_word_count")
+    records, closed, checkpoint = table_path(root, "line_records"), f"{folder}/closed", f"{folder}/checkpoint"
+    await_all([run_windowed_word_count(spark, records, closed, checkpoint)])
+    if not path_exists(spark, f"{checkpoint}/state/0/0"):  # no record came
+        return windowed_word_counts(read_table(spark, root, "line_records"))
+    return spark.read.parquet(closed).union(open_windows(spark, checkpoint))
+
+
 def trending_words(records: DataFrame, width: str = "10 minutes", k: int = 5) -> DataFrame:
     """The ``k`` most frequent non-empty words of each tumbling window."""
     words = message_words(records, ["timestamp"]).filter(F.col("word") != "")
@@ -304,7 +325,7 @@ def render_count_changelog_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windowed_word_count_query(spark: SparkSession, root: str) -> DataFrame:
-    return windowed_word_counts(read_table(spark, root, "line_records"))
+    return windowed_word_count(spark, root)
 
 
 def trending_words_query(spark: SparkSession, root: str) -> DataFrame:

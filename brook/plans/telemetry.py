@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from brook.functions.schemas import (
     BRONZE_COLUMNS,
+    PUBLISHED_SCHEMA,
     TELEMETRY_FIELDS,
     TELEMETRY_SCHEMA,
     TELEMETRY_SCHEMA_DOUBLE,
@@ -187,9 +188,10 @@ def gold_altitude_upsert(spark: SparkSession, root: str) -> DataFrame:
 def readings_json(readings: DataFrame) -> DataFrame:
     """Readings as keyed one-line JSON: a random v4 UUID key and all thirteen fields.
 
-    NULL fields are written as ``null`` rather than omitted.
+    NULL fields are written as ``null`` rather than omitted, and ``id`` as a number.
     """
-    body = F.to_json(F.struct(*[F.col(n) for n in FIELD_NAMES]), {"ignoreNullFields": "false"})
+    fields = [F.col(n).try_cast("int").alias(n) if n == "id" else F.col(n) for n in FIELD_NAMES]
+    body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return readings.select(F.expr("uuid()").alias("key"), body.alias("value"))
 
 
@@ -200,7 +202,7 @@ def json_objects(records: DataFrame) -> DataFrame:
 
 def publish_telemetry(records: DataFrame) -> DataFrame:
     """Stand-in readings (parsable records) as the poller publishes them."""
-    return readings_json(parse_readings(json_objects(records)))
+    return readings_json(parse_readings(json_objects(records), PUBLISHED_SCHEMA))
 
 
 def run_publish_telemetry(readings: DataFrame, location: str, topic: str = "sat-telemetry",

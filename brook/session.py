@@ -72,6 +72,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/brook/{name}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 #: Folders that this process staged tables in, and may therefore remove.
 _STAGED: set[str] = set()
 

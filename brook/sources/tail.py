@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -27,6 +28,9 @@ _BACKSCAN = 64 * 1024
 _MAX_PARTITION_BYTES = 64 * 1024 * 1024
 
 
+_LINE_END = re.compile(rb"\r\n|\n|\r")
+
+
 class _Range(InputPartition):
     def __init__(self, path: str, start: int, end: int):
         self.path, self.start, self.end = path, start, end
@@ -53,23 +57,15 @@ def complete_lines_in(data: bytes, base: int, start: int):
     A line completes at the end of its terminator; a lone ``\\r`` just before ``start``
     completes only once the following byte is known, so it belongs to this range.
     """
-    i, line_from, n = 0, 0, len(data)
-    while i < n:
-        b = data[i]
-        if b == 0x0A or b == 0x0D:
-            if b == 0x0D:
-                if i + 1 >= n:
-                    break
-                stop = i + 2 if data[i + 1] == 0x0A else i + 1
-                lone = stop == i + 1
-            else:
-                stop, lone = i + 1, False
-            completes = base + stop
-            if completes > start or (lone and completes == start):
-                yield data[line_from:i].decode("utf-8", errors="replace")
-            line_from = i = stop
-            continue
-        i += 1
+    line_from = 0
+    for end in _LINE_END.finditer(data):
+        lone = end[0] == b"\r"
+        if lone and end.end() == len(data):
+            break
+        completes = base + end.end()
+        if completes > start or (lone and completes == start):
+            yield data[line_from:end.start()].decode("utf-8", errors="replace")
+        line_from = end.end()
 
 
 class TailFilesReader(DataSourceStreamReader):

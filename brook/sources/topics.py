@@ -14,9 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brook.functions.schemas import TOPIC_SCHEMA
+from brook.session import path_exists
 from brook.sources.tables import stream_path
 
 
@@ -66,15 +66,19 @@ def stream_topic(
 def next_offset(spark: SparkSession, location: str, batch_id: int) -> int:
     """First offset above those of all batches published to a Parquet topic before ``batch_id``.
 
-    Later batches do not count, so a batch that is published again gets the same offsets.
+    Later batches do not count, so a batch that is published again gets the same offsets. Offsets
+    grow from batch to batch, so the newest earlier batch with records is the only one read.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(location)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(folder):
+    if not path_exists(spark, location):
         return 0
-    stored = spark.read.schema(T.StructType([*TOPIC_SCHEMA, T.StructField("batch", T.LongType())])).parquet(location)
-    last = stored.where(F.col("batch") < batch_id).agg(F.max("offset")).first()[0]
-    return 0 if last is None else last + 1
+    folder = spark._jvm.org.apache.hadoop.fs.Path(location)
+    stored = [status.getPath().getName() for status in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    batches = (int(name.removeprefix("batch=")) for name in stored if name.startswith("batch="))
+    for batch in sorted((b for b in batches if b < batch_id), reverse=True):
+        last = spark.read.schema(TOPIC_SCHEMA).parquet(f"{location.rstrip('/')}/batch={batch}").agg(F.max("offset")).first()[0]
+        if last is not None:
+            return last + 1
+    return 0
 
 
 def as_records(produced: DataFrame, topic: str, first_offset: int = 0,

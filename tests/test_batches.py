@@ -9,8 +9,9 @@ from brook.__main__ import parse_arguments
 from brook.functions.schemas import TOPIC_SCHEMA
 from brook.operators.skew import spread_join
 from brook.plans import incremental, satellites, telemetry
-from brook.sources.topics import publish, read_topic
-from brook.streaming.run import await_all
+from brook.plans.lookup import answer_requests
+from brook.sources.topics import next_offset, publish, read_topic
+from brook.streaming.run import append_files, await_all
 
 # A satellite position made up for these tests.
 POSITION = {"name": "probe", "id": 7, "latitude": 11.5, "longitude": -3.25, "altitude": 612.0, "velocity": 27000.0,
@@ -46,6 +47,31 @@ def test_rows_of_a_frequent_key_are_joined_by_several_tasks(spark):
     assert spread_join(rows, known, ["k"], "left_anti").count() + spread_join(rows, known, ["k"], "left_semi").count() == 3000
 
 
+def test_equal_requests_of_a_stream_are_answered_by_several_tasks(spark, scratch):
+    spark.range(4000).select(F.lit("hot").alias("value")).coalesce(1).write.parquet(f"{scratch}/requests")
+    table = spark.createDataFrame([("hot", "7")], "Word string, Count string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")  # would merge such small tasks
+        stream = spark.readStream.schema("value string").parquet(f"{scratch}/requests")
+        answers = answer_requests(stream, table).withColumn("task", F.spark_partition_id())
+        await_all([append_files(answers, f"{scratch}/answers", f"{scratch}/checkpoint")])
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    got = spark.read.parquet(f"{scratch}/answers")
+    assert got.count() == 4000 and got.select("task").distinct().count() > 2
+
+
+def test_publishing_reads_no_batch_but_the_last_one_before(spark, scratch):
+    many = spark.range(5).select(F.lit("k").alias("key"), F.lit("v").alias("value"))
+    for batch in range(3):
+        publish(many.where("false") if batch == 1 else many, scratch, "t", batch_id=batch)
+    assert [next_offset(spark, scratch, batch) > 0 for batch in range(4)] == [False, True, True, True]
+    assert next_offset(spark, scratch, 1) == next_offset(spark, scratch, 2) < next_offset(spark, scratch, 3)
+
+
 def test_offsets_of_later_batches_are_higher_whatever_the_number_of_tasks(spark, scratch):
     topic = os.path.join(scratch, "topic")
     for batch in (0, 1, 0):

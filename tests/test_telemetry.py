@@ -99,6 +99,13 @@ def test_publish_round_trip(spark):
         readings.filter(F.col("visibility").isNull()).count() == 0
 
 
+def test_published_ids_are_numbers(spark):
+    # Readings made up for the test; an id must be a whole number, as a timestamp must.
+    records = records_of(spark, ['{"name":"a","id":25544}', '{"name":"b","id":"7"}', '{"name":"c","id":1.5}', '{"name":"d"}'])
+    published = {json.loads(r["value"])["name"]: json.loads(r["value"])["id"] for r in telemetry.publish_telemetry(records).collect()}
+    assert published == {"a": 25544, "b": None, "c": None, "d": None}
+
+
 def test_late_data_trace(spark, scratch):
     # Batches of (timestamp, altitude), one file per batch, made up for the test.
     batches = [[(100, 10), (104, 12), (105, 20)], [(114, 30)], [(101, 5), (115, 40)],
