@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 HIDDEN = 12
 #: Longest run of bytes read at once; longer words are read in pieces of this length.
 LONGEST = 32
+#: Distinct words read at once.
+WORDS = 1024
 #: Distinct texts of each language that the network is fitted on, at most; of all languages
 #: together, which bounds the driver's memory; and the characters taken of each text, from as
 #: many places spread over it.
@@ -162,8 +164,8 @@ def _pooled(network: Network, part: Slice) -> np.ndarray:
     codes, sizes, which, text = word_codes(part)
     sums = np.zeros((len(codes), len(network.languages)))
     order = np.argsort(sizes, kind="stable")
-    for k in range(0, len(order), 4096):
-        rows = order[k:k + 4096]
+    for k in range(0, len(order), WORDS):
+        rows = order[k:k + WORDS]
         sums[rows] = network.label(codes[rows, :sizes[rows[-1]]], sizes[rows]).sum(1)
     n = len(part.at) - 1
     total = np.stack([np.bincount(text, sums[which, k], n) for k in range(sums.shape[1])], 1)

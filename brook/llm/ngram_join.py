@@ -35,8 +35,8 @@ from brook.session import discard, small_side, stage
 
 #: Shingles of all sets that are counted at once, and the sets among them that a shingle must
 #: be in to be reported.
-COUNTED = 1 << 21
-OFTEN = 3
+COUNTED = 1 << 20
+OFTEN = 2
 #: Bytes of text whose sets are built at once.
 SLICE = 1 << 18
 #: Of the reported shingles, those that make up at least this fraction of all shingles are
