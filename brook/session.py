@@ -107,10 +107,11 @@ def discard(*tables: DataFrame) -> None:
                 path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def small_side(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
-    """Mark one side of a join for broadcast if it has at most ``most_rows`` rows.
+def small_side(table: DataFrame, most_rows: int = 2_000_000, most_bytes: int = 64 << 20) -> DataFrame:
+    """Mark one side of a join for broadcast if it has at most ``most_rows`` rows and ``most_bytes`` bytes.
 
-    Meant for stored tables of a few numbers a row, whose count is cheap and whose size the
-    limit bounds. A larger table comes back unmarked and is joined by a shuffle.
+    Meant for stored tables, whose rows are cheap to count and whose size the planner knows from
+    their files. A larger table comes back unmarked and is joined by a shuffle.
     """
-    return F.broadcast(table) if table.count() <= most_rows else table
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(table) if size <= most_bytes and table.count() <= most_rows else table

@@ -10,6 +10,7 @@ from brook.functions.schemas import TOPIC_SCHEMA
 from brook.operators.skew import spread_join
 from brook.plans import incremental, satellites, telemetry
 from brook.plans.lookup import answer_requests
+from brook.session import small_side, stage
 from brook.sources.topics import next_offset, publish, read_topic
 from brook.streaming.run import append_files, await_all
 
@@ -64,6 +65,13 @@ def test_equal_requests_of_a_stream_are_answered_by_several_tasks(spark, scratch
     assert got.count() == 4000 and got.select("task").distinct().count() > 2
 
 
+def test_only_tables_of_few_rows_and_bytes_are_broadcast(spark):
+    table = stage(spark.range(1000).select("id", F.sha2(F.col("id").cast("string"), 512).alias("text")), "sides")
+    hinted = lambda side: "ResolvedHint" in str(side._jdf.queryExecution().analyzed().toString())
+    assert hinted(small_side(table)) and not hinted(small_side(table, most_rows=999))
+    assert not hinted(small_side(table, most_bytes=50_000))
+
+
 def test_publishing_reads_no_batch_but_the_last_one_before(spark, scratch):
     many = spark.range(5).select(F.lit("k").alias("key"), F.lit("v").alias("value"))
     for batch in range(3):
