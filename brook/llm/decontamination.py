@@ -115,13 +115,20 @@ def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0), lambda total, s: total + F.length(s))
 
 
+def _short_texts(table: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``words`` of the texts that have words, but too few for a shingle."""
+    return (table.select(key, _words("text").alias("words")).where(F.size("words").between(1, SHINGLE - 1))
+            .select(key, F.concat_ws(" ", "words").alias("words")))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Benchmark items that documents contain.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; other
     columns are ignored. Returns each pair ``doc_id``, ``item_id`` once, with ``start``, the
     place of the passage in words, and ``similarity``, at its best match. Null texts contain
-    nothing. Items of under five words have no shingle and are not searched for.
+    nothing. An item of under five words has no shingle, and any text may use its words; it is
+    compared whole, and found in documents that consist of just these words.
     """
     lookups = stage(_item_windows(items), "leaks")
     sizes = [row["size"] for row in lookups.select("size").distinct().collect()]
@@ -145,11 +152,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     ), "leaks")
     common = _weight(F.array_intersect("item", "window"))
     alike = common / (_weight(F.col("item")) + _weight(F.col("window")) - common)
-    return (compared.where(F.size("window") > 0)
-            .select("doc_id", "item_id", "start", alike.alias("similarity"))
-            .where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id")
-            .agg(F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"),
-                 F.max("similarity").alias("similarity")))
+    passages = (compared.where(F.size("window") > 0)
+                .select("doc_id", "item_id", "start", alike.alias("similarity"))
+                .where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id")
+                .agg(F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"),
+                     F.max("similarity").alias("similarity")))
+    short = stage(_short_texts(items, "item_id"), "leaks")
+    if short.isEmpty():
+        return passages
+    whole = _short_texts(docs, "doc_id").join(small_side(short), "words").select("doc_id", "item_id").distinct()
+    return passages.union(whole.select("doc_id", "item_id", F.lit(0), F.lit(1.0)))
 
 
 def benchmark_leaks_query(spark: SparkSession, root: str) -> DataFrame:

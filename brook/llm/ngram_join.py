@@ -40,7 +40,7 @@ OFTEN = 2
 #: Bytes of text whose sets are built at once.
 SLICE = 1 << 18
 #: Of the reported shingles, those that make up at least this fraction of all shingles are
-#: kept if there are too many. So at most 2**22 are, and their broadcast stays under 64 MB.
+#: kept if there are too many. So at most 2**22 are, and their broadcast stays under 50 MB.
 COMMON = 2.0 ** -22
 #: Members that one task compares with a pivot.
 PIVOT_ROWS = 250
@@ -88,7 +88,7 @@ def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     discard(counts)
     shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
-    return shingles[order], rows["seen"].to_numpy(np.int64)[order]
+    return shingles[order], np.minimum(rows["seen"].to_numpy(np.int64), 2**31 - 1)[order].astype(np.int32)
 
 
 def _parity_bits(hashes: np.ndarray) -> bytes:

@@ -81,6 +81,13 @@ def test_benchmark_passages_are_found(spark):
     assert decontamination.find_leaks(docs_of(spark, texts), table.where("false")).count() == 0
 
 
+def test_short_items_are_compared_whole(spark):
+    items = spark.createDataFrame([(1, "Yes no"), (2, "yes  NO"), (3, "a b c d"), (4, ""), (5, None)], "item_id long, text string")
+    texts = ["yes\tno", "yes no maybe", " A b c D ", "", None, "a b c d e f", "yes no"]
+    found = decontamination.find_leaks(docs_of(spark, texts), items).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 0, 1.0), (0, 2, 0, 1.0), (2, 3, 0, 1.0), (6, 1, 0, 1.0), (6, 2, 0, 1.0)]
+
+
 def passage_similarity(one, other):
     """Weighted Jaccard similarity of the five-word shingles of two word lists."""
     a, b = ({" ".join(words[i:i + 5]) for i in range(len(words) - 4)} for words in (one, other))
