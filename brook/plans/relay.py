@@ -23,6 +23,7 @@ from brook.functions.codec import encode_utf8
 from brook.functions.text import decode_utf8
 from brook.operators.ordered import prefix_sum, with_previous
 from brook.operators.skew import spread_join
+from brook.session import stage
 from brook.sources.tables import read_table
 from brook.sources.tail import register
 from brook.sources.topics import publish, stream_topic
@@ -60,13 +61,41 @@ def complete_lines(appends: DataFrame, appends_per_bucket: int = 1024) -> DataFr
                          F.array_join(F.transform("p", lambda x: x["text"]), "").alias("line"))
 
 
+def rotated_lines(appends: DataFrame) -> DataFrame:
+    """Every line of rotated logs: ``log``, ``generation``, ``line_no`` within it, and ``line``.
+
+    The files of a folder are generations of one log, numbered from 1 by their first append
+    (``written``), then by path. All but the last have ended: what follows the last terminator of
+    an ended one is its last line. ``appends`` has a row for each append: ``path``, ``seq``,
+    ``written`` and ``data``; repeated rows count once.
+    """
+    filled = F.length("data") > 0
+    files = stage(
+        appends.groupBy("path").agg(
+            F.min("written").alias("began"), F.max("seq").alias("last_seq"),
+            F.max_by(F.expr("right(data, 1)"), F.when(filled, F.col("seq"))).alias("tail"))
+        .select(F.regexp_extract("path", "(?s)^(.*)/", 1).alias("log"), "path", "last_seq", "tail",
+                F.struct("began", "path").alias("place"), F.lit(1).alias("one")), "relay")
+    newest = files.groupBy("log").agg(F.max("place").alias("newest"))
+    numbered = stage(
+        prefix_sum(files, ["log"], "place", F.date_trunc("hour", "place.began"), "one", "earlier")
+        .join(newest, "log").select("log", "path", (F.col("earlier") + 1).cast("int").alias("generation"),
+                                    "last_seq", "tail", (F.col("place") < F.col("newest")).alias("ended")), "relay")
+    # A line feed more ends the last line, also after a carriage return.
+    ends = numbered.where("ended and tail is not null and tail != '\n'").select(
+        "path", (F.col("last_seq") + 1).alias("seq"), F.lit("\n").alias("data"))
+    lines = complete_lines(appends.select("path", "seq", "data").union(ends))
+    return spread_join(lines, numbered.select("path", "log", "generation"), ["path"]).select(
+        "log", "generation", "line_no", "line")
+
+
 def run_file_source(spark: SparkSession, folder: str, topic: str, checkpoint: str,
                     backend: str = "parquet", servers: str | None = None,
                     available_now: bool = True, max_bytes_per_partition: int | None = None):
     """Source side of the relay: complete lines of files under ``folder`` to a topic.
 
     Data appended to files already read is picked up on later micro-batches; the
-    checkpoint records each file's position after its last complete line.
+    checkpoint records how far each file was read. Rotated logs are followed.
     """
     register(spark)
     reader = spark.readStream.format("tail_files").option("path", folder)
@@ -95,6 +124,11 @@ def file_relay_query(spark: SparkSession, root: str) -> DataFrame:
     return complete_lines(read_table(spark, root, "file_chunks"))
 
 
+def rotated_log_relay_query(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the stored files, each folder taken as one rotated log."""
+    return rotated_lines(read_table(spark, root, "file_chunks"))
+
+
 # Reference SQL (DuckDB) over views named after the tables.
 
 FILE_RELAY_SQL = """
