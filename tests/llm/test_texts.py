@@ -87,6 +87,18 @@ def test_a_text_that_fills_most_of_its_language_rejects_no_others(spark):
     assert sum(r["kept"] for r in rows) >= 0.9 * len(rows)
 
 
+def test_every_language_has_its_own_band(spark):
+    # 300 languages made up for the test, of which the last has much harder words than the others.
+    rand = random.Random(12)
+    langs = [f"l{k:03}" for k in range(300) for _ in range(3)] + ["zz"] * 3
+    texts = [syllables(rand, ["xq", "wzk", "yyv", "qj"] if k == "zz" else ["ka", "no"], 40) for k in langs]
+    languages = {k: i + 1 for i, k in enumerate(sorted(set(langs)))}
+    model = quality_rules.train_model(table(spark, texts, langs), languages)
+    assert len(set((model.levels[-1][0] >> (quality_rules.ORDER * quality_rules.BITS)).tolist())) == 301
+    rows = quality_rules.judge(table(spark, texts, langs)).where("not base_failed").collect()
+    assert sum(r["kept"] for r in rows) >= 0.6 * len(rows)
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     # Two languages and an insult, "vilk", made up for the test.
     rand = random.Random(8)
