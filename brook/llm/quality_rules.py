@@ -1,9 +1,9 @@
 """Quality rules: counts over each whole text, then perplexity bands for its language.
 
 The perplexity comes from a character 4-gram model with modified Kneser-Ney smoothing for
-each language. Spark counts the 4-grams of all distinct texts. Characters fall into 32 classes,
-which bounds a language's model at 2**20 entries (12 MB) however large the corpus is; it is
-stored as sorted keys with their log probabilities, which tasks search by bisection.
+each language, built from all distinct texts. The model is a table that grows with the corpus, so
+no task holds it: texts are gathered in batches, each batch lists its 4-grams once, and only
+their probabilities come back to it.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ from brook.llm.kernels import Slice, find_words, mix, span_hashes, text_slices,
 from brook.session import small_side, stage
 
 ORDER = 4
-BITS = 5
+#: Bits of a character; a 4-gram has its first one, below its language's number, apart from the others.
+BITS = 21
+#: Characters of the texts in one batch, about; texts are never cut.
+BATCH = 1 << 24
 #: Half-width of a language's band around its median log perplexity, in median deviations.
 WIDTH = 4.0
 #: Added half-width for a text of n characters is this over the root of n.
@@ -30,86 +35,36 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 
-def _character_classes() -> np.ndarray:
-    """Class of each byte: 1-26 letters, then space, digit, other ASCII, capital, part of another character."""
-    classes = np.full(256, 29, np.int64)
-    classes[128:] = 31
-    classes[65:91] = 30
-    classes[97:123] = np.arange(1, 27)
-    classes[48:58] = 28
-    classes[[9, 10, 11, 12, 13, 32]] = 27
-    return classes
-
-
-CLASSES = _character_classes()
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-def _grams(part: Slice, models: np.ndarray) -> np.ndarray:
-    """Keys of the 4-gram that ends at each byte; ``models`` has the model number of each text."""
-    sizes = np.diff(part.at)
+def _grams(part: Slice, models: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of each text, then ``head`` and ``tail`` of the 4-gram that ends at each character.
+
+    ``models`` has the model number of each text. Before a text stand characters of their own.
+    """
+    texts = [part.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(part.at, part.at[1:])]
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    sizes = np.array([len(text) for text in texts], np.int64)
     text = np.repeat(np.arange(len(sizes)), sizes)
-    padded = np.zeros(len(part.data) + (ORDER - 1) * (len(sizes) + 1), np.int64)
-    at = np.arange(len(part.data)) + (ORDER - 1) * (text + 1)
-    padded[at] = CLASSES[part.data]
-    keys = models[text]
-    for back in range(ORDER - 1, -1, -1):
-        keys = (keys << BITS) | padded[at - back]
-    return keys
-
-
-class KneserNey:
-    """Interpolated modified Kneser-Ney model, built from counts of the longest grams."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.levels = []
-        tables = {ORDER: (keys, counts)}
-        for order in range(ORDER - 1, 0, -1):
-            keys = tables[order + 1][0]
-            tables[order] = np.unique(self._without_first(keys, order + 1), return_counts=True)
-        lower = None
-        for order in range(1, ORDER + 1):
-            keys, counts = tables[order]
-            discounts = self._discounts(counts)[np.minimum(counts, 3)]
-            contexts, context = np.unique(keys >> BITS, return_inverse=True)
-            totals = np.bincount(context, counts)
-            left = np.bincount(context, discounts) / totals
-            below = np.exp(lower(self._without_first(keys, order))) if lower else 2.0 ** -BITS
-            chance = (counts - discounts) / totals[context] + left[context] * below
-            self.levels.append((keys, np.log(chance), contexts, np.log(np.maximum(left, 1e-12))))
-            lower = lambda wanted, k=order: self.log_chances(wanted, k)
-
-    @staticmethod
-    def _without_first(keys: np.ndarray, order: int) -> np.ndarray:
-        """Drop the first character of grams of an order, keeping the model number above them."""
-        kept = (order - 1) * BITS
-        return ((keys >> (order * BITS)) << kept) | (keys & ((1 << kept) - 1))
-
-    @staticmethod
-    def _discounts(counts: np.ndarray) -> np.ndarray:
-        """What to take off counts of 0, 1, 2 and 3 or more, from how often counts of 1 to 4 occur."""
-        n = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].astype(float)
-        if not n.all():
-            return np.array([0, 0.5, 0.5, 0.5])
-        y = n[0] / (n[0] + 2 * n[1])
-        return np.array([0, *(np.clip(k - (k + 1) * y * n[k] / n[k - 1], 0.1, k - 0.1) for k in (1, 2, 3))])
-
-    def log_chances(self, wanted: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Log probability of each gram's last character after the others."""
-        if order == 0:
-            return np.full(len(wanted), -BITS * np.log(2.0))
-        keys, chances, contexts, left = self.levels[order - 1]
-        if not len(keys):
-            return np.full(len(wanted), -BITS * np.log(2.0))
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        result = chances[at]
-        new = np.flatnonzero(keys[at] != wanted)
-        if len(new):
-            context = wanted[new] >> BITS
-            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            result[new] = np.where(contexts[at] == context, left[at], 0.0) + self.log_chances(
-                self._without_first(wanted[new], order), order - 1)
-        return result
+    padded = np.zeros(len(codes) + (ORDER - 1) * (len(sizes) + 1), np.int64)
+    at = np.arange(len(codes)) + (ORDER - 1) * (text + 1)
+    padded[at] = codes + np.uint32(1)
+    return (sizes, (models[text] << BITS) | padded[at - 3],
+            (padded[at - 2] << (2 * BITS)) | (padded[at - 1] << BITS) | padded[at])
+
+
+def _keys(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """One hash for each 4-gram, to find it among those of a batch."""
+    return mix(mix(head.view(np.uint64)) + tail.view(np.uint64))
+
+
+def _distinct(head: np.ndarray, tail: np.ndarray, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct 4-grams with their counts, or the sums of ``seen``."""
+    which, keys = pd.factorize(_keys(head, tail))
+    place = np.empty(len(keys), np.int64)
+    place[which] = np.arange(len(which))
+    return head[place], tail[place], np.bincount(which, seen, len(keys)).astype(np.int64)
 
 
 def _models(languages: dict[str, int], column: pa.Array) -> np.ndarray:
@@ -121,35 +76,108 @@ def _digest() -> Column:
     return F.xxhash64("lang", "text").alias("digest")
 
 
-def _without_copies(docs: DataFrame) -> DataFrame:
-    """Of the documents of a language with equal texts, only the one with the smallest id.
+def _with_copies_marked(docs: DataFrame) -> DataFrame:
+    """Add ``copy``: whether a document of the language with a smaller id has the same text.
 
     Only hashes and ids are grouped; the texts stay where they are, unless there are too many
     copies to send their ids to every task.
     """
-    texts = docs.where("text is not null").select("doc_id", _digest())
+    texts = docs.where("text is not null").select("doc_id", "digest")
     first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     groups = stage(first.where("copies > 1").select("digest", "first"), "quality")
-    copies = stage(texts.join(small_side(groups), "digest").where("doc_id != first").select("doc_id"), "quality")
-    return docs.join(small_side(copies), "doc_id", "left_anti")
+    copies = stage(texts.join(small_side(groups), "digest").where("doc_id != first").select("doc_id", "digest").distinct(), "quality")
+    return docs.join(small_side(copies.withColumn("copy", F.lit(True))), ["doc_id", "digest"], "left")
 
 
-def train_model(docs: DataFrame, languages: dict[str, int]) -> KneserNey:
-    """Count the 4-grams of all distinct texts and build the model; ``languages`` numbers its parts."""
+def gather(docs: DataFrame, languages: dict[str, int]) -> DataFrame:
+    """Texts in batches, each with its 4-grams; ``languages`` numbers the models.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            models = _models(languages, batch.column(0))
-            found = [np.unique(_grams(part, models[part.row:]), return_counts=True)
-                     for part in text_slices(batch.column(1))]
-            if found:
-                keys, inverse = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-                counts = np.bincount(inverse, np.concatenate([c for _, c in found]), len(keys))
-                yield pa.record_batch({"gram": pa.array(keys), "seen": pa.array(counts.astype(np.int64))})
+    A batch (``node``) has rows with some compressed texts each, and one with its distinct 4-grams and how
+    often they are ``seen`` in texts that are no copies.
+    """
+    narrow = _with_copies_marked(docs.select("doc_id", "lang", "text", _digest())).select("doc_id", "digest", "lang", "text", "copy")
+    kind = narrow.schema["doc_id"].dataType.simpleString()
+    columns = ["node", "doc_id", "digest", "model", "size", "texts", "head", "tail", "seen"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, held, found, ids = TaskContext.get().partitionId() << 32, 0, [], None
+
+        def row(**values: pa.Array) -> pa.RecordBatch:
+            whole = lambda column: pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+            empty = {name: pa.nulls(1, pa.list_(ids if name == "doc_id" else pa.int64())) for name in columns}
+            filled = {name: column if name == "texts" else whole(column) for name, column in values.items()}
+            return pa.RecordBatch.from_pydict(
+                empty | {"texts": pa.nulls(1, pa.binary())} | filled | {"node": pa.array([node], pa.int64())})
 
-    rows = (_without_copies(docs.select("doc_id", "lang", "text")).select("lang", "text").mapInArrow(count, "gram long, seen long")
-            .groupBy("gram").agg(F.sum("seen").alias("seen")).toPandas().sort_values("gram"))
-    return KneserNey(rows["gram"].to_numpy(np.int64), rows["seen"].to_numpy(np.int64))
+        def grams() -> pa.RecordBatch:
+            return row(**dict(zip(("head", "tail", "seen"), map(pa.array, _distinct(*map(np.concatenate, zip(*found)))))))
+
+        for batch in batches:
+            ids, models = batch.column(0).type, _models(languages, batch.column(2))
+            copy = batch.column(4).fill_null(False).to_numpy(zero_copy_only=False)
+            for part in text_slices(batch.column(3)):
+                n = len(part.at) - 1
+                own = models[part.row:part.row + n]
+                sizes, head, tail = _grams(part, own)
+                again = np.repeat(copy[part.row:part.row + n], sizes)
+                for chosen, counts in ((~again, 1), (again, 0)):
+                    if chosen.any():
+                        head_, tail_, seen = _distinct(head[chosen], tail[chosen])
+                        found.append((head_, tail_, seen * counts))
+                yield row(doc_id=batch.column(0).slice(part.row, n), digest=batch.column(1).slice(part.row, n), model=pa.array(own),
+                          size=pa.array(np.diff(part.at)), texts=pa.array([zstandard.compress(part.data.tobytes())], pa.binary()))
+                held += len(head)
+                if held >= BATCH:
+                    yield grams()
+                    node, held, found = node + 1, 0, []
+        if found:
+            yield grams()
+
+    return stage(narrow.mapInArrow(run, f"node long, doc_id array<{kind}>, digest array<long>, model array<long>, size array<long>, "
+                                        "texts binary, head array<long>, tail array<long>, seen array<long>"), "quality")
+
+
+def _listed(batches: DataFrame) -> DataFrame:
+    """The 4-grams of every ``batch``."""
+    grams = F.explode(F.arrays_zip("head", "tail", "seen")).alias("gram")
+    return batches.where("head is not null").select(F.col("node").alias("batch"), grams).select("batch", "gram.*")
+
+
+def _discounts(counts: DataFrame) -> list[float]:
+    """What to take off counts of 1, 2 and 3 or more, from how often counts of 1 to 4 occur."""
+    n = counts.agg(*[F.count_if(F.col("seen") == k) for k in range(1, 5)]).first()
+    if not all(n):
+        return [0.5, 0.5, 0.5]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+
+
+def train_model(batches: DataFrame) -> DataFrame:
+    """Probability of each 4-gram's last character after the others: ``model``, ``head``, ``tail``, ``chance``.
+
+    Interpolated modified Kneser-Ney smoothing: shorter grams count by the different characters before them.
+    """
+    shorter = lambda order: F.col("tail").bitwiseAND((1 << (order * BITS)) - 1)
+    tables = [stage(_listed(batches).groupBy("head", "tail").agg(F.sum("seen").alias("seen")), "quality")]
+    for order in range(ORDER - 1, 0, -1):
+        model = F.shiftright("head", BITS) if order == ORDER - 1 else F.col("head")
+        tables.append(stage(tables[-1].groupBy(model.alias("head"), shorter(order).alias("tail")).agg(F.count("*").alias("seen")), "quality"))
+    lower = None
+    for order, counts in enumerate(reversed(tables), 1):
+        one, two, more = _discounts(counts)
+        rows = counts.withColumn("context", F.shiftright("tail", BITS)).withColumn(
+            "off", F.when(F.col("seen") == 1, one).when(F.col("seen") == 2, two).otherwise(more))
+        contexts = rows.groupBy("head", "context").agg(F.sum("seen").alias("total"), F.sum("off").alias("left"))
+        rows = rows.join(contexts, ["head", "context"])
+        if lower is None:
+            rows = rows.withColumn("below", F.lit(2.0 ** -BITS))
+        else:
+            rows = rows.withColumn("model", F.shiftright("head", BITS) if order == ORDER else F.col("head")).withColumn(
+                "rest", shorter(order - 1)).join(lower, ["model", "rest"])
+        chance = (F.col("seen") - F.col("off") + F.col("left") * F.col("below")) / F.col("total")
+        rows = stage(rows.select("head", "tail", chance.alias("chance")), "quality")
+        lower = rows.select(F.col("head").alias("model"), F.col("tail").alias("rest"), F.col("chance").alias("below"))
+    return rows.select(F.shiftright("head", BITS).alias("model"), "head", "tail", "chance")
 
 
 def _repeated(hashes: np.ndarray) -> np.ndarray:
@@ -216,25 +244,33 @@ def judge(docs: DataFrame, width: float = WIDTH) -> DataFrame:
     """
     named = docs.where("lang is not null").select("lang").distinct().orderBy("lang")
     languages = {row["lang"]: k + 1 for k, row in enumerate(named.collect())}
-    model = docs.sparkSession.sparkContext.broadcast(train_model(docs, languages))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            models = _models(languages, batch.column(1))
-            rows, scores = [], []
-            for part in text_slices(batch.column(2)):
-                rows += _text_counts(part)
-                chances = np.concatenate([[0.0], np.cumsum(model.value.log_chances(_grams(part, models[part.row:])))])
-                scores.append(-np.diff(chances[part.at]) / np.maximum(np.diff(part.at), 1))
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * len(COUNTS)
-            sizes = pa.compute.binary_length(batch.column(2)).fill_null(0).cast(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(models), batch.column(3), sizes, *columns, pa.array(np.concatenate(scores or [np.zeros(0)]))],
-                ["doc_id", "model", "digest", "size", *COUNTS, "log_perplexity"])
-
-    narrow = docs.select("doc_id", "lang", "text", _digest())
-    kind = narrow.schema["doc_id"].dataType.simpleString()
-    measured = stage(narrow.mapInArrow(
+    batches = gather(docs, languages)
+    chances = _listed(batches).join(train_model(batches), ["head", "tail"]).select(
+        "batch", "head", "tail", F.log("chance").alias("chance"))
+
+    def measure(texts: pa.Table, grams: pa.Table) -> pa.Table:
+        head, tail, chance = (grams[name].to_numpy() for name in ("head", "tail", "chance"))
+        keys = _keys(head, tail)
+        order = np.argsort(keys)
+        keys, chance = keys[order], chance[order]
+        rows, sizes, scores = [], [], []
+        for packed, size, models in zip(texts["texts"], texts["size"], texts["model"]):
+            data = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
+            part = Slice(0, data, np.cumsum([0, *size.as_py()]))
+            n, head, tail = _grams(part, models.values.to_numpy())
+            which, own = pd.factorize(_keys(head, tail))
+            sums = np.concatenate([[0.0], np.cumsum(chance[np.searchsorted(keys, own)][which])])
+            rows += _text_counts(part)
+            sizes.append(n)
+            scores.append(-np.diff(sums[np.cumsum([0, *n])]) / np.maximum(n, 1))
+        whole = lambda name: pa.chunked_array([chunk.flatten() for chunk in texts[name].chunks])
+        return pa.table([whole("doc_id"), whole("model"), whole("digest"), pa.array(np.concatenate(sizes)),
+                         *[pa.array(c, pa.int64()) for c in zip(*rows)], pa.array(np.concatenate(scores))],
+                        ["doc_id", "model", "digest", "size", *COUNTS, "log_perplexity"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = batches.where("texts is not null").select("node", "doc_id", "digest", "model", "size", "texts")
+    measured = stage(texts.groupBy("node").cogroup(chances.groupBy("batch")).applyInArrow(
         measure, f"doc_id {kind}, model long, digest long, size long, {', '.join(f'{c} long' for c in COUNTS)}, log_perplexity double",
     ).withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                  | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))), "quality")

@@ -93,12 +93,21 @@ def test_every_language_has_its_own_band(spark):
     langs = [f"l{k:03}" for k in range(300) for _ in range(3)] + ["zz"] * 3
     texts = [syllables(rand, ["xq", "wzk", "yyv", "qj"] if k == "zz" else ["ka", "no"], 40) for k in langs]
     languages = {k: i + 1 for i, k in enumerate(sorted(set(langs)))}
-    model = quality_rules.train_model(table(spark, texts, langs), languages)
-    assert len(set((model.levels[-1][0] >> (quality_rules.ORDER * quality_rules.BITS)).tolist())) == 301
+    model = quality_rules.train_model(quality_rules.gather(table(spark, texts, langs), languages))
+    assert len({row["model"] for row in model.select("model").distinct().collect()}) == 301
     rows = quality_rules.judge(table(spark, texts, langs)).where("not base_failed").collect()
     assert sum(r["kept"] for r in rows) >= 0.6 * len(rows)
 
 
+def test_characters_outside_ascii_are_told_apart(spark):
+    # Texts made up for the test; the last ten mix other Cyrillic letters at random.
+    rand = random.Random(13)
+    texts = [syllables(rand, ["ка", "но", "ри", "ту"], 40) for _ in range(300)] + [syllables(rand, [a + b for a in "бвгджзлм" for b in "аеиыюя"], 40) for _ in range(10)]
+    rows = quality_rules.judge(table(spark, texts, ["aa"] * len(texts))).collect()
+    assert not any(r["kept"] for r in rows if r["doc_id"] >= 300)
+    assert sum(r["kept"] for r in rows) >= 0.9 * 300
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     # Two languages and an insult, "vilk", made up for the test.
     rand = random.Random(8)
