@@ -1,9 +1,9 @@
 """Quality rules: counts over each whole text, then perplexity bands for its language.
 
 The perplexity comes from a character 4-gram model with modified Kneser-Ney smoothing for
-each language, built from all distinct texts. The model is a table that grows with the corpus, so
-no task holds it: texts are gathered in batches, each batch lists its 4-grams once, and only
-their probabilities come back to it.
+each language, built from all distinct texts. The model is a table that grows with the corpus.
+Tasks hold it while it is small. Beyond that, texts are gathered in batches, each batch lists its
+4-grams once, and only their probabilities come back to it.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ ORDER = 4
 BITS = 21
 #: Characters of the texts in one batch, about; texts are never cut.
 BATCH = 1 << 24
+#: 4-grams of a model that every task may hold, at 16 bytes each.
+HELD = 1 << 21
 #: Half-width of a language's band around its median log perplexity, in median deviations.
 WIDTH = 4.0
 #: Added half-width for a text of n characters is this over the root of n.
@@ -89,11 +91,11 @@ def _with_copies_marked(docs: DataFrame) -> DataFrame:
     return docs.join(small_side(copies.withColumn("copy", F.lit(True))), ["doc_id", "digest"], "left")
 
 
-def gather(docs: DataFrame, languages: dict[str, int]) -> DataFrame:
+def gather(docs: DataFrame, languages: dict[str, int], with_texts: bool = True) -> DataFrame:
     """Texts in batches, each with its 4-grams; ``languages`` numbers the models.
 
     A batch (``node``) has rows with some compressed texts each, and one with its distinct 4-grams and how
-    often they are ``seen`` in texts that are no copies.
+    often they are ``seen`` in texts that are no copies. The former can be left out.
     """
     narrow = _with_copies_marked(docs.select("doc_id", "lang", "text", _digest())).select("doc_id", "digest", "lang", "text", "copy")
     kind = narrow.schema["doc_id"].dataType.simpleString()
@@ -124,8 +126,9 @@ def gather(docs: DataFrame, languages: dict[str, int]) -> DataFrame:
                     if chosen.any():
                         head_, tail_, seen = _distinct(head[chosen], tail[chosen])
                         found.append((head_, tail_, seen * counts))
-                yield row(doc_id=batch.column(0).slice(part.row, n), digest=batch.column(1).slice(part.row, n), model=pa.array(own),
-                          size=pa.array(np.diff(part.at)), texts=pa.array([zstandard.compress(part.data.tobytes())], pa.binary()))
+                if with_texts:
+                    yield row(doc_id=batch.column(0).slice(part.row, n), digest=batch.column(1).slice(part.row, n), model=pa.array(own),
+                              size=pa.array(np.diff(part.at)), texts=pa.array([zstandard.compress(part.data.tobytes())], pa.binary()))
                 held += len(head)
                 if held >= BATCH:
                     yield grams()
@@ -225,6 +228,60 @@ def _text_counts(part: Slice) -> list[tuple[int, int, int, int, int]]:
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+MEASURES = ", ".join(f"{c} long" for c in ["size", *COUNTS]) + ", log_perplexity double"
+
+
+def _lookup(head: np.ndarray, tail: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of 4-grams with their log probabilities."""
+    keys = _keys(head, tail)
+    order = np.argsort(keys)
+    return keys[order], chance[order]
+
+
+def _measures(parts: Iterator[tuple[Slice, np.ndarray]], keys: np.ndarray, chance: np.ndarray) -> list[pa.Array]:
+    """Columns of ``MEASURES`` for slices of texts, each with the model numbers of its texts."""
+    rows, sizes, scores = [], [np.zeros(0, np.int64)], [np.zeros(0)]
+    for part, models in parts:
+        n, head, tail = _grams(part, models)
+        which, own = pd.factorize(_keys(head, tail))
+        logs = chance[np.searchsorted(keys, own)][which] if len(own) else np.zeros(0)
+        sums = np.concatenate([[0.0], np.cumsum(logs)])
+        rows += _text_counts(part)
+        sizes.append(n)
+        scores.append(-np.diff(sums[np.cumsum([0, *n])]) / np.maximum(n, 1))
+    counts = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * len(COUNTS)
+    return [pa.array(np.concatenate(sizes)), *counts, pa.array(np.concatenate(scores))]
+
+
+def _measured(docs: DataFrame, languages: dict[str, int]) -> DataFrame:
+    """``doc_id``, ``model``, ``digest`` and ``MEASURES`` of every document."""
+    model = train_model(gather(docs, languages, with_texts=False)).select("head", "tail", F.log("chance").alias("chance"))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, model long, digest long, {MEASURES}"
+    names = ["doc_id", "model", "digest", "size", *COUNTS, "log_perplexity"]
+    if model.count() <= HELD:
+        rows = model.toPandas()
+        shared = docs.sparkSession.sparkContext.broadcast(_lookup(*(rows[c].to_numpy() for c in rows.columns)))
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                models = _models(languages, batch.column(1))
+                parts = ((part, models[part.row:part.row + len(part.at) - 1]) for part in text_slices(batch.column(2)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(models), batch.column(3), *_measures(parts, *shared.value)], names)
+
+        return docs.select("doc_id", "lang", "text", _digest()).mapInArrow(measure, schema)
+
+    def measure_batch(texts: pa.Table, grams: pa.Table) -> pa.Table:
+        parts = ((Slice(0, np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8), np.cumsum([0, *size.as_py()])),
+                  models.values.to_numpy()) for packed, size, models in zip(texts["texts"], texts["size"], texts["model"]))
+        measures = _measures(parts, *_lookup(*(grams[name].to_numpy() for name in ("head", "tail", "chance"))))
+        whole = [pa.chunked_array([chunk.flatten() for chunk in texts[name].chunks]) for name in names[:3]]
+        return pa.table([*whole, *measures], names)
+
+    batches = gather(docs, languages)
+    chances = _listed(batches).join(model, ["head", "tail"]).select("batch", "head", "tail", "chance")
+    texts = batches.where("texts is not null").select("node", "doc_id", "digest", "model", "size", "texts")
+    return texts.groupBy("node").cogroup(chances.groupBy("batch")).applyInArrow(measure_batch, schema)
 
 
 def judge(docs: DataFrame, width: float = WIDTH) -> DataFrame:
@@ -244,35 +301,7 @@ def judge(docs: DataFrame, width: float = WIDTH) -> DataFrame:
     """
     named = docs.where("lang is not null").select("lang").distinct().orderBy("lang")
     languages = {row["lang"]: k + 1 for k, row in enumerate(named.collect())}
-    batches = gather(docs, languages)
-    chances = _listed(batches).join(train_model(batches), ["head", "tail"]).select(
-        "batch", "head", "tail", F.log("chance").alias("chance"))
-
-    def measure(texts: pa.Table, grams: pa.Table) -> pa.Table:
-        head, tail, chance = (grams[name].to_numpy() for name in ("head", "tail", "chance"))
-        keys = _keys(head, tail)
-        order = np.argsort(keys)
-        keys, chance = keys[order], chance[order]
-        rows, sizes, scores = [], [], []
-        for packed, size, models in zip(texts["texts"], texts["size"], texts["model"]):
-            data = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
-            part = Slice(0, data, np.cumsum([0, *size.as_py()]))
-            n, head, tail = _grams(part, models.values.to_numpy())
-            which, own = pd.factorize(_keys(head, tail))
-            sums = np.concatenate([[0.0], np.cumsum(chance[np.searchsorted(keys, own)][which])])
-            rows += _text_counts(part)
-            sizes.append(n)
-            scores.append(-np.diff(sums[np.cumsum([0, *n])]) / np.maximum(n, 1))
-        whole = lambda name: pa.chunked_array([chunk.flatten() for chunk in texts[name].chunks])
-        return pa.table([whole("doc_id"), whole("model"), whole("digest"), pa.array(np.concatenate(sizes)),
-                         *[pa.array(c, pa.int64()) for c in zip(*rows)], pa.array(np.concatenate(scores))],
-                        ["doc_id", "model", "digest", "size", *COUNTS, "log_perplexity"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = batches.where("texts is not null").select("node", "doc_id", "digest", "model", "size", "texts")
-    measured = stage(texts.groupBy("node").cogroup(chances.groupBy("batch")).applyInArrow(
-        measure, f"doc_id {kind}, model long, digest long, size long, {', '.join(f'{c} long' for c in COUNTS)}, log_perplexity double",
-    ).withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
+    measured = stage(_measured(docs, languages).withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                  | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))), "quality")
     sound = (measured.where("not base_failed").groupBy("model", "digest")
              .agg(F.min("log_perplexity").alias("log_perplexity")))

@@ -99,6 +99,15 @@ def test_every_language_has_its_own_band(spark):
     assert sum(r["kept"] for r in rows) >= 0.6 * len(rows)
 
 
+def test_models_too_large_for_a_task_give_the_same_verdicts(spark, monkeypatch):
+    texts = odd_texts() + ["", None, "Ünï ćode " * 30]
+    docs = table(spark, texts, [("aa", "bb", None)[i % 3] for i in range(len(texts))])
+    rounded = lambda rows: sorted((*row[:-1], round(row[-1], 6)) for row in rows.collect())
+    held = rounded(quality_rules.judge(docs))
+    monkeypatch.setattr(quality_rules, "HELD", 0)
+    assert rounded(quality_rules.judge(docs)) == held
+
+
 def test_characters_outside_ascii_are_told_apart(spark):
     # Texts made up for the test; the last ten mix other Cyrillic letters at random.
     rand = random.Random(13)
