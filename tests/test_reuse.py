@@ -55,3 +55,20 @@ def test_passages_of_stored_books(spark, scale):
 def test_books_that_share_nothing(spark):
     books = spark.createDataFrame([(1, "a b"), (2, "c"), (3, "c")], "book_id long, text string")
     assert reuse.repeated_passages(books).collect() == []
+
+
+def test_few_windows_are_stored(spark, monkeypatch):
+    """Words that all books share are not stored place by place; only the passage is."""
+    rand, stored, stage = random.Random(3), [], reuse.stage
+    passage = " ".join(f"w{k}" for k in range(30))
+    texts = [" ".join([*rand.choices([f"v{k}" for k in range(90)], k=400), passage]) for _ in range(6)]
+
+    def counted(table, name):
+        stored.append(stage(table, name))
+        return stored[-1]
+
+    monkeypatch.setattr(reuse, "stage", counted)
+    books = list(enumerate(texts))
+    got = reuse.repeated_passages(spark.createDataFrame(books, "book_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == plain_passages(books)
+    assert sum(table.count() for table in stored) < 430 * 6
