@@ -69,3 +69,17 @@ def test_phrases_of_common_and_rare_words(spark, scratch):
     for name, rows, schema in (("books", books, "book_id long, text string"), ("lookup_requests", requests, "value string")):
         spark.createDataFrame(rows, schema).toPandas().to_parquet(f"{scratch}/{name}.parquet")
     assert_same_rows(search.book_search_query(spark, scratch), search.BOOK_SEARCH_SQL, scratch, digits=8)
+
+
+def test_only_requested_words_are_stored(spark, monkeypatch):
+    stored, stage = [], search.stage
+
+    def counted(table, name):
+        stored.append(stage(table, name))
+        return stored[-1]
+
+    monkeypatch.setattr(search, "stage", counted)
+    books = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(i, i + 200))) for i in range(20)], "book_id long, text string")
+    rows = search.search(spark.createDataFrame([("w19",)], "value string"), books).collect()
+    assert [(row.rank, row.book_id) for row in sorted(rows)] == [(k + 1, k) for k in range(5)]
+    assert max(table.count() for table in stored) <= 2 * 20
