@@ -84,11 +84,12 @@ def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     reported = counts.where("seen > 0").select("shingle", "seen")
     if reported.count() * COMMON > 1:
         reported = reported.where(F.col("seen") >= total * COMMON)
-    rows = reported.toPandas()
+    # As columns: row objects would take many times their room in the driver.
+    rows = reported.toArrow()
     discard(counts)
-    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    shingles = rows["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return shingles[order], np.minimum(rows["seen"].to_numpy(np.int64), 2**31 - 1)[order].astype(np.int32)
+    return shingles[order], np.minimum(rows["seen"].to_numpy(), 2**31 - 1)[order].astype(np.int32)
 
 
 def _parity_bits(hashes: np.ndarray) -> bytes:
