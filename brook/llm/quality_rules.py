@@ -238,6 +238,20 @@ def _lookup(head: np.ndarray, tail: np.ndarray, chance: np.ndarray) -> tuple[np.
     return keys[order], chance[order]
 
 
+def _collected(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """``_lookup`` of a whole model. Tasks make the keys; the driver gets columns, as row objects take many times their room."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            head, tail = (batch.column(k).to_numpy() for k in range(2))
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(head, tail).view(np.int64)), batch.column(2)], ["key", "chance"])
+
+    rows = model.select("head", "tail", "chance").mapInArrow(keyed, "key long, chance double").toArrow()
+    keys, chance = rows["key"].to_numpy().view(np.uint64), rows["chance"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], chance[order]
+
+
 def _measures(parts: Iterator[tuple[Slice, np.ndarray]], keys: np.ndarray, chance: np.ndarray) -> list[pa.Array]:
     """Columns of ``MEASURES`` for slices of texts, each with the model numbers of its texts."""
     rows, sizes, scores = [], [np.zeros(0, np.int64)], [np.zeros(0)]
@@ -259,8 +273,7 @@ def _measured(docs: DataFrame, languages: dict[str, int]) -> DataFrame:
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, model long, digest long, {MEASURES}"
     names = ["doc_id", "model", "digest", "size", *COUNTS, "log_perplexity"]
     if model.count() <= HELD:
-        rows = model.toPandas()
-        shared = docs.sparkSession.sparkContext.broadcast(_lookup(*(rows[c].to_numpy() for c in rows.columns)))
+        shared = docs.sparkSession.sparkContext.broadcast(_collected(model))
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

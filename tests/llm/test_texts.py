@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
-from brook.llm import byte_bpe, language_id, quality_rules, token_counts, toxicity
+from brook.llm import byte_bpe, language_id, ngram_join, quality_rules, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, ids string"
 
@@ -149,3 +149,11 @@ def test_without_labels_nothing_is_toxic(spark):
 def test_long_pieces_are_not_remembered():
     vocabulary, known = byte_bpe._tables(byte_bpe.read_tokenizer())
     assert known["the" * 5000] and "the" * 5000 not in known
+
+
+def test_models_reach_the_driver_as_columns(spark, monkeypatch):
+    """Row objects of a model of two million 4-grams would fill the driver's memory."""
+    docs = table(spark, ["some words of a text"] * 3 + ["other words"])
+    monkeypatch.setattr(type(docs), "toPandas", None)
+    assert quality_rules.judge(docs).where("log_perplexity > 0").count() == 4
+    assert {row["component_id"] for row in ngram_join.near_copies(docs).collect()} == {0, 3}
