@@ -15,16 +15,19 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brook.llm.kernels import text_slices
+
 #: How byte-level tokenizers cut a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pieces whose encoding a task remembers, and their longest; then it starts afresh.
@@ -145,13 +148,33 @@ class _Remembered(dict):
         return found
 
 
-@cache
 def _tables(text: str) -> tuple[Vocabulary, _Remembered]:
-    """Tables of a tokenizer file, built once in each Python process."""
+    """Tables of a tokenizer file."""
     vocabulary = Vocabulary(text)
     return vocabulary, _Remembered(vocabulary)
 
 
+class _Tokenizer:
+    """A tokenizer file to broadcast, whose tables each Python process builds when it needs them.
+
+    With the remembered pieces they take up to 150 MB. They belong to the broadcast, which a
+    process drops when it turns to tasks that do not use it, so later jobs have that memory.
+    """
+
+    def __init__(self, text: str):
+        self.text = text
+
+    @cached_property
+    def tables(self) -> tuple[Vocabulary, _Remembered]:
+        return _tables(self.text)
+
+
+@lru_cache(1)
+def _shared(context: SparkContext, tokenizer_json: str) -> Broadcast:
+    """One broadcast for encoding and decoding, as the same processes do both in turn."""
+    return context.broadcast(_Tokenizer(tokenizer_json))
+
+
 def _with_column(docs: DataFrame, name: str, kind: T.DataType) -> tuple[list[str], T.StructType]:
     kept = [f for f in docs.schema.fields if f.name.lower() != name.lower()]
     return [f.name for f in kept], T.StructType([*kept, T.StructField(name, kind)])
@@ -165,24 +188,26 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFram
     columns are kept; one that is named ``ids`` already is replaced.
     """
     columns, schema = _with_column(docs, "ids", T.ArrayType(T.IntegerType()))
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = _shared(docs.sparkSession.sparkContext, tokenizer_json)
     at = columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, known = _tables(shared.value)
+        vocabulary, known = shared.value.tables
         marks = {s: np.array([i], np.int32).tobytes() for s, i in vocabulary.special.items()}
         cut = regex.compile("(" + "|".join(map(regex.escape, sorted(marks, key=len, reverse=True))) + ")") if marks else None
         for batch in batches:
-            encoded = []
-            for value in batch.column(at):
-                whole = value.as_py() or ""
-                parts = cut.split(whole) if cut and any(m in whole for m in marks) else [whole]
-                encoded.append(b"".join(
-                    marks[p] if k % 2 else b"".join(map(known.__getitem__, PIECES.findall(p))) for k, p in enumerate(parts)))
-            ends = np.cumsum([0, *(len(e) // 4 for e in encoded)])
-            ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*columns, "ids"])
+            # A batch for each slice: whole batches of texts would wait in memory with all their tokens.
+            for part in text_slices(batch.column(at)):
+                rows, encoded = batch.slice(part.row, len(part.at) - 1), []
+                for value in rows.column(at):
+                    whole = value.as_py() or ""
+                    parts = cut.split(whole) if cut and any(m in whole for m in marks) else [whole]
+                    encoded.append(b"".join(
+                        marks[p] if k % 2 else b"".join(map(known.__getitem__, PIECES.findall(p))) for k, p in enumerate(parts)))
+                ends = np.cumsum([0, *(len(e) // 4 for e in encoded)])
+                ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+                yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*columns, "ids"])
 
     return docs.select(*(docs[c] for c in columns)).mapInArrow(run, schema)
 
@@ -194,11 +219,11 @@ def decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     are kept; one that is named ``decoded`` already is replaced.
     """
     columns, schema = _with_column(docs, "decoded", T.StringType())
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = _shared(docs.sparkSession.sparkContext, tokenizer_json)
     at = columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, _ = _tables(shared.value)
+        vocabulary, _ = shared.value.tables
         for batch in batches:
             lists = batch.column(at)
             sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)

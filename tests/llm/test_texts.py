@@ -1,10 +1,12 @@
 """Tokenizers against their libraries, counts against plain Python, models by held-out accuracy."""
 
+import gc
 import os
 import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
@@ -151,6 +153,20 @@ def test_long_pieces_are_not_remembered():
     assert known["the" * 5000] and "the" * 5000 not in known
 
 
+def test_processes_drop_the_tokenizer_after_its_tasks(spark):
+    """Its tables would take memory from every later job."""
+    def held(batches):
+        gc.collect()
+        found = sum(type(x).__name__ == "Vocabulary" for x in gc.get_objects())
+        for batch in batches:
+            yield pa.record_batch({"held": pa.array([found] * len(batch), pa.int64())})
+
+    docs = table(spark, odd_texts()).repartition(8)
+    content = byte_bpe.read_tokenizer()
+    assert byte_bpe.decode(byte_bpe.encode(docs, content), content).where("decoded != ''").count() > 300
+    assert spark.range(0, 640, 1, 64).mapInArrow(held, "held long").agg(F.sum("held")).first()[0] == 0
+
+
 def test_models_reach_the_driver_as_columns(spark, monkeypatch):
     """Row objects of a model of two million 4-grams would fill the driver's memory."""
     docs = table(spark, ["some words of a text"] * 3 + ["other words"])
