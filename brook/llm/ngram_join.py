@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from brook.llm.components import connected_components
 from brook.llm.kernels import lower_ascii, mix, shingle_sets, text_slices
-from brook.session import discard, small_side, stage
+from brook.session import discard, small_batches, small_side, stage
 
 #: Shingles of all sets that are counted at once, and the sets among them that a shingle must
 #: be in to be reported.
@@ -276,6 +276,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     a doc_id keep a null component and link with nothing. Rows that share a doc_id count as
     one document with several texts.
     """
+    small_batches(docs.sparkSession)
     sets = stage(_prefixes(docs, words, percent), "ngram-join")
     filled = sets.where("n > 0 and doc_id is not null")
     classes = stage(filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("first")), "ngram-join")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brook.llm import byte_bpe, decontamination, language_id, line_dedup, ngram_join
-from brook.session import run_folder, small_side, stage
+from brook.session import run_folder, small_batches, small_side, stage
 
 #: Mean probability under which a text counts as being in no known language.
 LEAST_SCORE = 0.3
@@ -17,6 +17,7 @@ LEAST_SCORE = 0.3
 
 def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose text the language network assigns to a language."""
+    small_batches(spark)
     network = language_id.train(docs)
     labelled = language_id.identify(docs, network)
     return labelled.where(
@@ -44,6 +45,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode every text: ``doc_id`` and ``ids``."""
+    small_batches(spark)
     return byte_bpe.encode(docs.select("doc_id", "text"), byte_bpe.read_tokenizer()).select("doc_id", "ids")
 
 

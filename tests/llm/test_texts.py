@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
+import corpus_pipeline
 from brook.llm import byte_bpe, language_id, ngram_join, quality_rules, token_counts, toxicity
+from brook.session import BATCH_BYTES
 
 SCHEMA = "doc_id long, text string, lang string, ids string"
 
@@ -173,3 +175,26 @@ def test_models_reach_the_driver_as_columns(spark, monkeypatch):
     monkeypatch.setattr(type(docs), "toPandas", None)
     assert quality_rules.judge(docs).where("log_perplexity > 0").count() == 4
     assert {row["component_id"] for row in ngram_join.near_copies(docs).collect()} == {0, 3}
+
+
+def test_texts_go_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": pa.array([batch.nbytes])})
+
+    texts = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 100_000).alias("text"))
+    largest = lambda: texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+    steps = [lambda: corpus_pipeline.tokens(spark, texts, ""), lambda: ngram_join.near_copies(texts.limit(0))]
+    before = spark.conf.get(BATCH_BYTES, None)
+    try:
+        for step in steps:
+            spark.conf.unset(BATCH_BYTES)
+            step()
+            assert largest() < 4_000_000
+        spark.conf.set(BATCH_BYTES, "8m")
+        steps[0]()
+        assert spark.conf.get(BATCH_BYTES) == "8m"
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+        if before is not None:
+            spark.conf.set(BATCH_BYTES, before)
