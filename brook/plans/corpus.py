Repeat no vocabulary and drop low ranks early (tfidf_top_terms)

Symptom: tfidf_top_terms shuffled 145 MB for 28 MB of books.
Evidence: The vocabulary was repeated eight times for the join with document counts, every word of a book was moved with its total first, and the ranking's parts cut across those of the join, so few low ranks were dropped before the next shuffle.
Fix: Document counts are joined first, without repeats, since a word has one row a book at most. The join with a book's total and the ranking now deal out its words in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 716 -> 540 s, shuffle 1.38 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 277 -> 274 MB; at 6 GB of input CPU 2622 -> 2251 s, shuffle 8.34 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.76 GB, longest task 141 -> 126 s, peak JVM execution memory of a task 738 -> 907 MB; with hot keys, at 1 GB of input CPU 631 -> 476 s, shuffle 1.38 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 277 -> 274 MB.

@@ -46,8 +46,11 @@ def tfidf_top_terms(books: DataFrame, k: int = 10) -> DataFrame:
 
     tf is relative to the book's non-empty tokens; N counts books with at least one
     non-empty Word. Ranking is exact per book through a salted two-stage top-k, so a
-    book with a huge vocabulary is ranked by many tasks.
+    book with a huge vocabulary is ranked by many tasks. The same parts of a book serve
+    the join with its total, so each task drops what is not in its part's first ``k``
+    before the next shuffle.
     """
+    parts = 8
     tf = stage(term_frequencies(books), "term_frequencies")
     n_books = tf.select("book_id").distinct().count()
     if n_books == 0:
@@ -57,8 +60,10 @@ def tfidf_top_terms(books: DataFrame, k: int = 10) -> DataFrame:
         ).limit(0)
     totals = tf.groupBy("book_id").agg(F.sum("n").alias("total"))
     df = tf.groupBy("Word").agg(F.count(F.lit(1)).alias("df"))
+    # A Word has one row a book at most, so the vocabulary need not be repeated to spread them.
+    with_df = spread_join(tf, df, ["Word"], parts=1)
     scored = (
-        spread_join(spread_join(tf, totals, ["book_id"]), df, ["Word"])
+        spread_join(with_df, totals, ["book_id"], parts=parts, deal=F.xxhash64("Word"))
         .select(
             "book_id", "Word",
             ((F.col("n") / F.col("total")) * F.log(F.lit(float(n_books)) / F.col("df")))
@@ -67,7 +72,7 @@ def tfidf_top_terms(books: DataFrame, k: int = 10) -> DataFrame:
     )
     top = top_k_per_group(
         scored, ["book_id"], [F.col("tfidf").desc(), F.col("Word").asc()], k,
-        salt_by=["Word"],
+        salt_by=["Word"], salt_buckets=parts,
     )
     return top.select("book_id", "rank", "Word", "tfidf")
 

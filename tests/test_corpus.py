@@ -19,6 +19,19 @@ def books_of(spark, texts):
     return spark.createDataFrame(rows, "book_id long, path string, lang string, text string")
 
 
+def shuffled(df, metric):
+    """A metric summed over all shuffles of a query, once it has run."""
+    def total(plan):
+        kind = plan.getClass().getSimpleName()
+        below = [plan.children().apply(i) for i in range(plan.children().size())]
+        below += [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else []
+        own = plan.metrics().apply(metric).value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(map(total, below))
+
+    df.collect()
+    return total(df._jdf.queryExecution().executedPlan())
+
+
 @pytest.mark.parametrize("query,sql", [
     (corpus.document_frequency_query, corpus.DOCUMENT_FREQUENCY_SQL),
     (corpus.tfidf_top_terms_query, corpus.TFIDF_TOP_TERMS_SQL),
@@ -86,3 +99,24 @@ def test_word_rank_shares_sum_to_one(spark):
 def test_tfidf_reference_has_rows():
     cols, rows = duckdb_rows(corpus.TFIDF_TOP_TERMS_SQL, data_dir("0.001"))
     assert cols == ["book_id", "rank", "Word", "tfidf"] and rows
+
+
+def test_tfidf_moves_each_word_of_a_book_about_twice(spark):
+    """With tables too large to broadcast: once to the Word's document count, once to the book's total."""
+    books = books_of(spark, [" ".join(f"w{b * 200 + i}" for i in range(400)) for b in range(20)])
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = shuffled(corpus.tfidf_top_terms(books), "shuffleRecordsWritten")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    vocabulary, words = 21 * 200, 20 * 400
+    assert 2 * words < rows < 3 * words + 2 * vocabulary
+
+
+def test_tfidf_adds_up_books_with_the_same_id(spark):
+    books = books_of(spark, ["a b b", "a c", None, "--"]).union(books_of(spark, ["b d"]))
+    got = {(r["book_id"], r["Word"]): (r["rank"], r["tfidf"]) for r in corpus.tfidf_top_terms(books).collect()}
+    two = math.log(2.0)
+    assert got == {(1, "b"): (1, 3 / 5 * two), (1, "d"): (2, 1 / 5 * two), (1, "a"): (3, 0.0),
+                   (2, "c"): (1, 1 / 2 * two), (2, "a"): (2, 0.0)}
