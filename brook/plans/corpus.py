@@ -111,7 +111,8 @@ def bigram_count(books: DataFrame) -> DataFrame:
     """Occurrences of consecutive non-empty Word pairs within a book.
 
     Pairs are formed inside each row from the book's Word array and its shift by one,
-    so no window or shuffle is needed before the count.
+    so no window or shuffle is needed before the count. A pair is counted as one text,
+    which takes less room than two; Words hold no spaces, so it splits again exactly.
     """
     words = F.filter(_book_words(F.col("text")), lambda w: w != "")
     pairs = books.select(words.alias("w")).select(
@@ -121,8 +122,10 @@ def bigram_count(books: DataFrame) -> DataFrame:
                 F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0))).alias("second"),
             )
         ).alias("p")
-    ).select("p.first", "p.second")
-    return count_by_key(pairs, ["first", "second"], "count")
+    ).select(F.concat_ws(" ", "p.first", "p.second").alias("pair"))
+    return count_by_key(pairs, "pair", "count").select(
+        F.substring_index("pair", " ", 1).alias("first"),
+        F.substring_index("pair", " ", -1).alias("second"), "count")
 
 
 def hapax_words(books: DataFrame) -> DataFrame:

@@ -120,3 +120,13 @@ def test_tfidf_adds_up_books_with_the_same_id(spark):
     two = math.log(2.0)
     assert got == {(1, "b"): (1, 3 / 5 * two), (1, "d"): (2, 1 / 5 * two), (1, "a"): (3, 0.0),
                    (2, "c"): (1, 1 / 2 * two), (2, "a"): (2, 0.0)}
+
+
+def test_bigrams_move_as_one_short_text(spark):
+    """Each of these pairs and its count take 40 bytes between tasks; as two separate texts they would take 48."""
+    texts = [" ".join(f"{a}ñ" for a in range(10 * b, 10 * b + 9)) for b in range(1, 9)]
+    books = books_of(spark, [*texts, texts[0], None, "", "--", "x"])
+    counts = corpus.bigram_count(books)
+    assert shuffled(counts, "dataSize") <= 40 * 9 * 8
+    got = {(r["first"], r["second"]): r["count"] for r in counts.collect()}
+    assert got == {(f"{a}ñ", f"{a + 1}ñ"): 2 if a < 18 else 1 for b in range(1, 9) for a in range(10 * b, 10 * b + 8)}
